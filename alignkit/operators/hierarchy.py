@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 # Levels of the org-unit tree that appear as columns of the fact table.
 COUNTRY_LEVEL, SNU1_LEVEL, SNU2_LEVEL, SNU3_LEVEL = 3, 4, 5, 6
+GLOBAL_LEVEL = 1
 FLAT_LEVELS = {COUNTRY_LEVEL: "ou", SNU1_LEVEL: "snu1", SNU2_LEVEL: "snu2", SNU3_LEVEL: "snu3"}
+# Ancestors kept per org unit: the root and the levels shown as columns.
+UNIT_LEVELS = {GLOBAL_LEVEL: "global", **FLAT_LEVELS}
 # Deepest org-unit level; a unit reaches the country level in at most this many hops.
 MAX_UNIT_LEVEL = 6
 
@@ -22,29 +25,26 @@ HIERARCHY_COLUMNS = ["facility_uid", "facility", "facility_level", "ou", "ou_uid
 
 
 def unit_levels(org_units: DataFrame) -> DataFrame:
-    """Per org unit: its ancestor-or-self at levels 3..6 (uid and name).
+    """Per org unit: its ancestor-or-self at level 1 and levels 3..6 (uid and name).
 
-    Built by a fixed number of parent hops on the small org-unit table.  Every hop
-    joins the same broadcast side, so Spark broadcasts the table once and reuses it.
+    Built by a fixed number of parent hops on the small org-unit table, written as
+    one SQL statement so the chain is analysed once.  Every hop joins the same
+    broadcast side, so Spark broadcasts the table once and reuses it.
     """
-    units = org_units.select("uid", "name", "parent_uid", "level")
-    parent = units.select(F.col("uid").alias("_pu"), F.col("name").alias("_pn"),
-                          F.col("level").alias("_pl"), F.col("parent_uid").alias("_pp"))
-    chain = units.select(F.col("uid").alias("unit_uid"), F.col("uid").alias("u0"),
-                         F.col("name").alias("n0"), F.col("level").alias("l0"),
-                         F.col("parent_uid").alias("p0"))
     hops = MAX_UNIT_LEVEL - 1
-    for i in range(1, hops + 1):
-        chain = (chain.join(F.broadcast(parent), F.col(f"p{i - 1}") == F.col("_pu"), "left")
-                 .withColumnsRenamed({"_pu": f"u{i}", "_pn": f"n{i}", "_pl": f"l{i}",
-                                      "_pp": f"p{i}"}))
-    out = [F.col("unit_uid")]
-    for level, name in FLAT_LEVELS.items():
-        out.append(F.coalesce(*[F.when(F.col(f"l{i}") == level, F.col(f"u{i}"))
-                                for i in range(hops + 1)]).alias(f"{name}_uid"))
-        out.append(F.coalesce(*[F.when(F.col(f"l{i}") == level, F.col(f"n{i}"))
-                                for i in range(hops + 1)]).alias(name))
-    return chain.select(*out)
+    joins = "\n".join(
+        f"LEFT JOIN {{units}} a{i} ON a{i}.uid = a{i - 1}.parent_uid" for i in range(1, hops + 1))
+    picks = []
+    for level, name in UNIT_LEVELS.items():
+        for part, out in (("uid", f"{name}_uid"), ("name", name)):
+            cases = ", ".join(f"CASE WHEN a{i}.level = {level} THEN a{i}.{part} END"
+                              for i in range(hops + 1))
+            picks.append(f"coalesce({cases}) AS {out}")
+    hint = "/*+ BROADCAST(" + ", ".join(f"a{i}" for i in range(1, hops + 1)) + ") */"
+    query = (f"SELECT {hint} a0.uid AS unit_uid, " + ", ".join(picks)
+             + "\nFROM {units} a0\n" + joins)
+    units = org_units.select("uid", "name", "parent_uid", "level")
+    return units.sparkSession.sql(query, units=units)
 
 
 def flatten_org_hierarchy(facilities: DataFrame, org_units: DataFrame) -> DataFrame:

@@ -44,11 +44,10 @@ def group_totals(rows: DataFrame) -> DataFrame:
     """
     fine = (rows.filter(F.col("reported_by") == "Both")
             .groupBy(*FINEST_KEYS).agg(F.sum("pepfar").alias("_total")))
-    out = fine
-    for level, keys in LEVEL_KEYS.items():
-        w = Window.partitionBy(*keys, "indicator", "period")
-        out = out.withColumn(f"_{level}_total", F.sum("_total").over(w))
-    return out.drop("_total")
+    return fine.select(
+        *[F.col(k).alias(f"_t_{k}") for k in FINEST_KEYS],
+        *[F.sum("_total").over(Window.partitionBy(*keys, "indicator", "period"))
+          .alias(f"_{level}_total") for level, keys in LEVEL_KEYS.items()])
 
 
 def add_weights(rows: DataFrame) -> DataFrame:
@@ -58,18 +57,14 @@ def add_weights(rows: DataFrame) -> DataFrame:
     ou_uid, snu1_uid, snu2_uid and emr_present.
     """
     both = F.col("reported_by") == "Both"
-    totals = group_totals(rows)
-    t = totals.select(*[F.col(k).alias(f"_t_{k}") for k in FINEST_KEYS],
-                      *[f"_{level}_total" for level in LEVEL_KEYS])
+    t = group_totals(rows)
     cond = [rows[k].eqNullSafe(t[f"_t_{k}"]) for k in FINEST_KEYS]
-    out = (rows.join(F.broadcast(t), cond, "left")
-           .withColumn("similarity", F.when(both, similarity("moh", "pepfar"))))
+    sim = F.when(both, similarity("moh", "pepfar"))
+    out = [F.col(c) for c in rows.columns] + [sim.alias("similarity")]
     for level in LEVEL_KEYS:
         weight = F.when(both, F.try_divide(F.col("pepfar"), F.col(f"_{level}_total")))
-        out = (out.withColumn(f"{level}_weighting", weight)
-               .withColumn(f"{level}_concordance",
-                           F.col(f"{level}_weighting") * F.col("similarity")))
-    return out.drop(*[f"_t_{k}" for k in FINEST_KEYS], *[f"_{lv}_total" for lv in LEVEL_KEYS])
+        out += [weight.alias(f"{level}_weighting"), (weight * sim).alias(f"{level}_concordance")]
+    return rows.join(F.broadcast(t), cond, "left").select(*out)
 
 
 def adorn_weights(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ or a retyped column fails loudly at read time instead of changing a result.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 # Raw inputs -----------------------------------------------------------------
 
@@ -62,10 +62,26 @@ EXPORT_ROWS = (
     "pepfar double, reported_by string, facility_hierarchy string, difference double")
 
 
-def struct(ddl: str) -> StructType:
-    """Parse a DDL column list into a StructType."""
-    return StructType.fromDDL(ddl)
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp": T.TimestampType(), "array<string>": T.ArrayType(T.StringType()),
+}
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    """Split a flat column list ``"a string, b array<string>"`` into (name, type)."""
+    out = []
+    for part in ddl.split(", "):
+        name, typ = part.strip().split(" ", 1)
+        out.append((name, typ.strip()))
+    return out
+
+
+def struct(ddl: str) -> T.StructType:
+    """StructType of a flat column list (all columns nullable)."""
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in _fields(ddl)])
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct(ddl).fields]
+    return [n for n, _ in _fields(ddl)]
