@@ -24,7 +24,7 @@ def adorn_indicator_data(clean: DataFrame) -> DataFrame:
     zeros stays 0.  The conditional sums combine map-side before the shuffle.
     """
     agg = clean.groupBy(*FACT_KEY).agg(
-        F.first("ou_uid", ignorenulls=True).alias("ou_uid"),
+        F.min("ou_uid").alias("ou_uid"),
         F.sum(F.when(F.col("source") == "MOH", F.col("value"))).alias("moh"),
         F.sum(F.when(F.col("source") == "PEPFAR", F.col("value"))).alias("pepfar"))
     return agg.select("facility_uid", "ou_uid", "indicator", "period", "moh", "pepfar",

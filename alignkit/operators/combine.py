@@ -80,115 +80,3 @@ def weights_table(inputs: Inputs, countries: Sequence[str] | None = None) -> Dat
     emr = adorn.emr_presence(inputs.emr_values, inputs.data_elements, inputs.periods)
     return weighted_rows(facts, flat, emr)
 
-
-# Independent SQL statement of the fact table, used by the tests as a second
-# implementation over the same raw tables (registered as views under their names).
-# It derives each step with window functions and a recursive walk of the tree,
-# which is a different route from the DataFrame plan above.
-CLEAN_VALUES_SQL = """
-WITH dedup AS (
-  SELECT DISTINCT facility_uid, de_uid, coc_uid, period, value, last_updated, ou_uid
-  FROM indicator_values
-), cur AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY facility_uid, de_uid, coc_uid, period
-      ORDER BY last_updated DESC, value DESC NULLS LAST, ou_uid DESC NULLS LAST) AS rn
-    FROM dedup) WHERE rn = 1
-), de AS (
-  SELECT de_uid, min(indicator) AS indicator, min(source) AS source
-  FROM data_elements
-  WHERE indicator IS NOT NULL AND source IN ('MOH', 'PEPFAR')
-  GROUP BY de_uid
-), status AS (
-  SELECT c.facility_uid, c.de_uid, c.coc_uid, c.period, de.indicator, de.source,
-         c.value, c.last_updated, c.ou_uid,
-         CASE WHEN NOT EXISTS (SELECT 1 FROM facilities f WHERE f.facility_uid = c.facility_uid)
-                THEN 'unknown_facility'
-              WHEN de.indicator IS NULL THEN 'unknown_element'
-              WHEN c.period < 2018 OR c.period > 2026 THEN 'bad_period'
-              WHEN c.value IS NULL THEN 'null_value'
-              WHEN c.value < 0 THEN 'negative_value'
-         END AS reason
-  FROM cur c LEFT JOIN de ON c.de_uid = de.de_uid
-)
-SELECT * FROM status
-"""
-
-COMBINED_DATA_SQL = """
-WITH RECURSIVE status AS (""" + CLEAN_VALUES_SQL + """),
-clean AS (SELECT * FROM status WHERE reason IS NULL),
-adorned AS (
-  SELECT facility_uid, indicator, period,
-         sum(CASE WHEN source = 'MOH' THEN value END) AS moh,
-         sum(CASE WHEN source = 'PEPFAR' THEN value END) AS pepfar
-  FROM clean GROUP BY facility_uid, indicator, period
-), anc AS (
-  SELECT uid AS unit_uid, uid, name, level, parent_uid, 0 AS hops FROM org_units
-  UNION ALL
-  SELECT a.unit_uid, o.uid, o.name, o.level, o.parent_uid, a.hops + 1
-  FROM anc a JOIN org_units o ON o.uid = a.parent_uid
-  WHERE a.hops < 10
-), unit_flat AS (
-  SELECT unit_uid,
-    max(CASE WHEN level = 3 THEN uid END) AS ou_uid, max(CASE WHEN level = 3 THEN name END) AS ou,
-    max(CASE WHEN level = 4 THEN uid END) AS snu1_uid, max(CASE WHEN level = 4 THEN name END) AS snu1,
-    max(CASE WHEN level = 5 THEN uid END) AS snu2_uid, max(CASE WHEN level = 5 THEN name END) AS snu2,
-    max(CASE WHEN level = 6 THEN uid END) AS snu3_uid, max(CASE WHEN level = 6 THEN name END) AS snu3
-  FROM anc GROUP BY unit_uid
-), flat AS (
-  SELECT f.facility_uid, f.facility_name AS facility, f.level AS facility_level,
-         u.ou, u.ou_uid, u.snu1, u.snu1_uid, u.snu2, u.snu2_uid, u.snu3, u.snu3_uid
-  FROM facilities f JOIN unit_flat u ON f.parent_uid = u.unit_uid
-  WHERE u.ou_uid IS NOT NULL
-), emr AS (
-  SELECT e.facility_uid, d.indicator, p.fiscal_year AS period, bool_or(e.value > 0) AS emr_present
-  FROM emr_values e
-  JOIN (SELECT DISTINCT de_uid, indicator FROM data_elements WHERE source = 'EMR') d ON e.de_uid = d.de_uid
-  JOIN (SELECT DISTINCT pe_uid, fiscal_year FROM periods) p ON e.pe_uid = p.pe_uid
-  WHERE e.value IS NOT NULL
-  GROUP BY 1, 2, 3
-), base AS (
-  SELECT h.ou, h.ou_uid, h.snu1, h.snu1_uid, h.snu2, h.snu2_uid, h.snu3, h.snu3_uid,
-         h.facility, a.facility_uid, a.indicator, a.period, a.moh, a.pepfar,
-         CASE WHEN a.moh IS NOT NULL AND a.pepfar IS NOT NULL THEN 'Both'
-              WHEN a.moh IS NOT NULL THEN 'MOH' ELSE 'PEPFAR' END AS reported_by,
-         e.emr_present
-  FROM adorned a JOIN flat h ON a.facility_uid = h.facility_uid
-  LEFT JOIN emr e ON a.facility_uid = e.facility_uid AND a.indicator = e.indicator
-                 AND a.period = e.period
-), w AS (
-  SELECT *,
-    CASE WHEN reported_by = 'Both' THEN
-      CASE WHEN moh = 0 AND pepfar = 0 THEN 1.0 ELSE least(moh, pepfar) / greatest(moh, pepfar) END
-    END AS sim,
-    sum(CASE WHEN reported_by = 'Both' THEN pepfar END)
-      OVER (PARTITION BY ou_uid, indicator, period) AS t_ou,
-    sum(CASE WHEN reported_by = 'Both' THEN pepfar END)
-      OVER (PARTITION BY ou_uid, snu1_uid, indicator, period) AS t_snu1,
-    sum(CASE WHEN reported_by = 'Both' THEN pepfar END)
-      OVER (PARTITION BY ou_uid, snu1_uid, snu2_uid, indicator, period) AS t_snu2,
-    sum(CASE WHEN reported_by = 'Both' THEN pepfar END)
-      OVER (PARTITION BY ou_uid, emr_present, indicator, period) AS t_emr
-  FROM base
-), attrs AS (
-  SELECT facility_uid, any_value(moh_id) AS moh_id, any_value(longitude) AS longitude,
-         any_value(latitude) AS latitude
-  FROM site_attributes GROUP BY facility_uid
-)
-SELECT w.ou, w.ou_uid, w.snu1, w.snu1_uid, w.snu2, w.snu2_uid, w.snu3, w.snu3_uid,
-       w.facility, w.facility_uid, w.indicator, w.period, w.moh, w.pepfar, w.reported_by,
-       CASE WHEN reported_by = 'Both' AND t_ou <> 0 THEN pepfar / t_ou END AS ou_weighting,
-       CASE WHEN reported_by = 'Both' AND t_ou <> 0 THEN pepfar / t_ou * sim END AS ou_concordance,
-       CASE WHEN reported_by = 'Both' AND t_snu1 <> 0 THEN pepfar / t_snu1 * sim END AS snu1_concordance,
-       CASE WHEN reported_by = 'Both' AND t_snu2 <> 0 THEN pepfar / t_snu2 * sim END AS snu2_concordance,
-       CASE WHEN reported_by = 'Both' AND t_emr <> 0 THEN pepfar / t_emr * sim END AS emr_concordance,
-       CASE WHEN moh IS NOT NULL AND pepfar IS NOT NULL THEN abs(pepfar - moh) END AS absolute_difference,
-       w.emr_present, a.moh_id, a.longitude, a.latitude
-FROM w LEFT JOIN attrs a ON w.facility_uid = a.facility_uid
-"""
-
-
-def with_combined(sql: str) -> str:
-    """Prefix a statement that reads ``combined`` with the fact-table definition."""
-    return "WITH combined AS (" + COMBINED_DATA_SQL + ")\n" + sql

@@ -82,38 +82,3 @@ def dashboard_bands(dash: DataFrame) -> DataFrame:
                        .alias("disaggregation_level"),
                        level_ord.alias("level_ord"))
 
-
-DASHBOARD_SQL = """,
-history AS (
-  SELECT ou_name, period, indicator,
-         regexp_replace(CASE WHEN any_value(has_disag_mapping) IS NULL
-                               OR any_value(has_disag_mapping) = 'None'
-                             THEN any_value(has_mapping_result_data)
-                             ELSE any_value(has_disag_mapping) END,
-                        '^(Data |Mapping )', '') AS disaggregation
-  FROM import_history GROUP BY ou_name, period, indicator
-), g AS (
-  SELECT ou, indicator, period,
-    count(*) FILTER (WHERE reported_by IN ('Both', 'MOH')) AS moh_sites,
-    count(*) FILTER (WHERE reported_by IN ('Both', 'PEPFAR')) AS pepfar_sites,
-    count(*) FILTER (WHERE reported_by = 'Both') AS both_sites,
-    sum(pepfar) FILTER (WHERE reported_by IN ('Both', 'PEPFAR')) AS ps,
-    sum(moh) FILTER (WHERE reported_by IN ('Both', 'MOH')) AS ms,
-    sum(ou_concordance) FILTER (WHERE reported_by = 'Both') AS cs,
-    sum(absolute_difference) FILTER (WHERE reported_by = 'Both') AS ds
-  FROM combined GROUP BY ou, indicator, period
-)
-SELECT g.ou, g.indicator, g.period, h.disaggregation, moh_sites, pepfar_sites, both_sites,
-  CASE WHEN moh_sites > 0 AND pepfar_sites > 0
-       THEN round((both_sites / moh_sites * 100)::DECIMAL(38, 10), 2)::DOUBLE END AS pct_moh_supported,
-  CASE WHEN moh_sites > 0 AND pepfar_sites > 0
-       THEN round((abs(round((both_sites / pepfar_sites * 100)::DECIMAL(38, 10), 2)::DOUBLE / 100 - 1)
-                   * 100)::DECIMAL(38, 10), 2)::DOUBLE END AS pct_pepfar_not_in_moh,
-  CASE WHEN ps > 0 AND ms > 0 THEN round((ps / ms * 100)::DECIMAL(38, 10), 2)::DOUBLE END
-    AS pct_results_supported,
-  CASE WHEN cs > 0 THEN round((cs * 100)::DECIMAL(38, 10), 2)::DOUBLE END AS weighted_concordance,
-  CASE WHEN ds > 0 THEN ds END AS abs_diff,
-  CASE WHEN ds > 0 THEN format('{:,}', ds::BIGINT) END AS abs_diff_text,
-  CASE WHEN ds > 0 THEN round((ds / both_sites)::DECIMAL(38, 10), 0)::DOUBLE END AS abs_diff_mean
-FROM g LEFT JOIN history h ON g.ou = h.ou_name AND g.indicator = h.indicator AND g.period = h.period
-"""

@@ -19,10 +19,10 @@ PIVOT_YEARS = list(range(2018, 2026))
 
 def pivot_sum(combined: DataFrame, years: Sequence[int] = PIVOT_YEARS,
               measure: str = "ou_concordance") -> DataFrame:
-    """Cells = sum of non-null ``measure``; 0 when a cell has rows but no value,
-    NULL when it has no row."""
-    cells = (combined.filter(F.col("period").isin(list(years)))
-             .groupBy("ou", "indicator", "period")
+    """One row per (country, indicator) of the facts; cell = sum of non-null
+    ``measure`` in that year, 0 when the cell has rows but no value, NULL when it
+    has no row."""
+    cells = (combined.groupBy("ou", "indicator", "period")
              .agg(F.coalesce(F.sum(measure), F.lit(0.0)).alias("_v")))
     return (cells.groupBy("ou", "indicator")
             .agg(*[F.max(F.when(F.col("period") == y, F.col("_v"))).alias(f"p_{y}")
@@ -74,13 +74,3 @@ def pivot_stats(combined: DataFrame, measure: str = "ou_concordance") -> DataFra
                  F.stddev_samp(x).alias("stddev_samp"), F.min(x).alias("min_value"),
                  F.max(x).alias("max_value")))
 
-
-PIVOT_TOTALS_SQL = """
-SELECT ou,
-  CASE WHEN GROUPING(indicator) = 0 AND GROUPING(period) = 0 THEN 'cell'
-       WHEN GROUPING(indicator) = 0 THEN 'row'
-       WHEN GROUPING(period) = 0 THEN 'column' ELSE 'grand' END AS total_kind,
-  indicator, period, coalesce(sum(ou_concordance), 0) AS value, count(*) AS n_rows
-FROM combined
-GROUP BY GROUPING SETS ((ou, indicator, period), (ou, indicator), (ou, period), (ou))
-"""

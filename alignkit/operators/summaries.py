@@ -191,44 +191,3 @@ def concordance_yoy_change(summary: DataFrame) -> DataFrame:
             .withColumn("change", F.col("concordance") - F.col("prev_concordance"))
             .select(*SUMMARY_KEY, "concordance", "prev_period", "prev_concordance", "change"))
 
-
-# Independent SQL statements over the fact table ``combined`` and the raw
-# ``import_history``, used by the tests.
-HISTORY_SQL = """
-history AS (
-  SELECT ou_name, period, indicator, any_value(has_disag_mapping) AS has_disag_mapping,
-         any_value(has_mapping_result_data) AS has_mapping_result_data,
-         any_value(has_results_data) AS has_results_data
-  FROM import_history GROUP BY ou_name, period, indicator
-)"""
-
-COUNTRY_SUMMARY_SQL = """,
-""" + HISTORY_SQL + """,
-g AS (
-  SELECT ou, indicator, period, sum(moh) AS moh_total, sum(pepfar) AS pepfar_total,
-         count(*) AS moh_aligned,
-         CASE WHEN count(ou_concordance) = count(*) THEN sum(ou_concordance) END AS concordance
-  FROM combined WHERE reported_by = 'Both' GROUP BY ou, indicator, period
-)
-SELECT coalesce(g.ou, h.ou_name) AS ou, coalesce(g.indicator, h.indicator) AS indicator,
-       coalesce(g.period, h.period) AS period, moh_total, pepfar_total, moh_aligned, concordance,
-       has_disag_mapping, has_mapping_result_data, has_results_data
-FROM g FULL OUTER JOIN history h
-  ON g.ou = h.ou_name AND g.indicator = h.indicator AND g.period = h.period
-"""
-
-MATCHING_SUMMARY_SQL = """,
-""" + HISTORY_SQL + """,
-g AS (
-  SELECT ou, indicator, period, reported_by, count(*) AS site_count,
-         CASE WHEN count(moh) = count(*) THEN sum(moh) END AS moh_total,
-         CASE WHEN count(pepfar) = count(*) THEN sum(pepfar) END AS pepfar_total,
-         CASE WHEN count(ou_concordance) = count(*) THEN sum(ou_concordance) END AS concordance
-  FROM combined GROUP BY ou, indicator, period, reported_by
-)
-SELECT coalesce(g.ou, h.ou_name) AS ou, coalesce(g.indicator, h.indicator) AS indicator,
-       coalesce(g.period, h.period) AS period, reported_by, site_count, moh_total,
-       pepfar_total, concordance, has_disag_mapping, has_mapping_result_data, has_results_data
-FROM g FULL OUTER JOIN history h
-  ON g.ou = h.ou_name AND g.indicator = h.indicator AND g.period = h.period
-"""
