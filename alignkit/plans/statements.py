@@ -633,3 +633,34 @@ SELECT ou, facility_uid, indicator, period, moh, pepfar, reported_by,
                       coalesce(snu3, 'NA'), coalesce(facility, 'NA')) END AS facility_hierarchy,
   pepfar - moh AS difference
 FROM combined"""
+
+# Incremental and streaming jobs end in the same tables as a full rebuild.
+UPSERT_INDICATOR_VALUES = INGEST_INDICATOR_VALUES
+
+STREAM_LATEST_VALUES = INGEST_INDICATOR_VALUES
+
+REFRESH_COMBINED_INCREMENTAL = BASE + """
+SELECT ou, ou_uid, facility_uid, indicator, period, moh, pepfar, reported_by, ou_weighting,
+       ou_concordance, snu1_concordance, snu2_concordance, emr_concordance, absolute_difference
+FROM combined"""
+
+STREAM_COUNTRY_CONCORDANCE = BASE + """
+SELECT ou, indicator, period, moh_total, pepfar_total, moh_aligned, concordance
+FROM summary WHERE moh_aligned IS NOT NULL"""
+
+STREAM_LATE_ARRIVALS = BASE + f""",
+d AS (SELECT DISTINCT * FROM indicator_values)
+SELECT date_trunc('month', (epoch_us(last_updated) // 86400000000) * INTERVAL 1 DAY
+                            + DATE '1970-01-01')::DATE AS arrival_month,
+       ou_uid, count(*) AS n_rows, count(*) FILTER (WHERE {LATE_FLAG}) AS n_late
+FROM d GROUP BY 1, 2"""
+
+EXPORT_ROUNDTRIP = EXPORT_ROWS
+
+RAW_EXPORT_CSV = BASE + """
+SELECT ou, '20270101_120000_' || ou || '_raw_data.csv' AS file_name, count(*) AS n_rows
+FROM combined GROUP BY ou"""
+
+PIVOT_EXPORT_CSV = BASE + """
+SELECT ou, ou || ' _pivot_data.csv' AS file_name, count(DISTINCT indicator) + 2 AS n_lines
+FROM combined GROUP BY ou"""
