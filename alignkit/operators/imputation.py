@@ -1,15 +1,15 @@
 """Estimate the ministry value of rows reported only by the donor program.
 
-A ratio model: the ministry value is the donor value times the ministry/donor
-ratio learned from rows reported by both sources, taken from the most specific
-level that has enough support:
+A ratio model: the ministry value is the donor value times the median
+ministry/donor ratio learned from rows reported by both sources, taken from the
+most specific level that has enough support:
 
 1. the facility itself for the same indicator (all its years reported by both),
 2. its district (SNU2), indicator and year,
 3. its country, indicator and year,
 4. the indicator and year across all countries.
 
-Every ratio is an aggregation (sums combine map-side); the facility table of ratios
+Every ratio is an aggregation (sketches combine map-side); the facility table of ratios
 grows with the data and is joined by key, the other three are bounded by the
 org-unit tree times indicators times years and are broadcast.
 """
@@ -27,32 +27,45 @@ LEVELS = [
 ]
 
 
-def fit_ratios(train: DataFrame, min_support: int = 3) -> dict[str, DataFrame]:
-    """Ministry/donor ratios per level from rows that have both values.
+def fit_ratios(train: DataFrame, min_support: int = 3,
+               facility_support: int = 2) -> dict[str, DataFrame]:
+    """Median ministry/donor ratio per level from rows that have both values and a
+    positive donor value.
 
-    A facility ratio needs one row; the pooled levels need ``min_support`` rows.
-    Ratios are only defined where the donor total is positive.
+    The median keeps a few wildly wrong reports (a value a thousand times too
+    large) from moving the estimate; it is computed with ``percentile_approx``,
+    whose summaries merge map-side, so a very large group costs one sketch.
     """
-    both = train.filter(F.col("moh").isNotNull() & F.col("pepfar").isNotNull())
+    both = train.filter(F.col("moh").isNotNull() & (F.col("pepfar") > 0))
+    ratio = F.col("moh") / F.col("pepfar")
     out = {}
     for level, keys in LEVELS:
-        need = 1 if level == "facility" else min_support
+        need = facility_support if level == "facility" else min_support
         out[level] = (both.groupBy(*keys)
-                      .agg(F.sum("moh").alias("_m"), F.sum("pepfar").alias("_p"),
+                      .agg(F.percentile_approx(ratio, 0.5, 10_000).alias(f"{level}_ratio"),
                            F.count(F.lit(1)).alias(f"{level}_n"))
-                      .filter((F.col(f"{level}_n") >= need) & (F.col("_p") > 0))
-                      .select(*keys, (F.col("_m") / F.col("_p")).alias(f"{level}_ratio"),
-                              f"{level}_n"))
+                      .filter(F.col(f"{level}_n") >= need))
     return out
 
 
-def apply_ratios(targets: DataFrame, ratios: dict[str, DataFrame]) -> DataFrame:
-    """Add ``moh_estimate``, ``method`` and ``support`` to rows with a donor value."""
+def apply_ratios(targets: DataFrame, ratios: dict[str, DataFrame],
+                 prior_weight: float = 3.0) -> DataFrame:
+    """Add ``moh_estimate``, ``method`` and ``support`` to rows with a donor value.
+
+    The facility's own ratio is shrunk toward the most specific pooled ratio,
+    ``(n * own + k * pooled) / (n + k)`` with ``k = prior_weight``, so a facility
+    with few years leans on its peers.  Rows without any ratio keep a NULL estimate.
+    """
     out = targets
     for level, keys in LEVELS:
         r = ratios[level]
         out = out.join(r if level == "facility" else F.broadcast(r), keys, "left")
-    ratio = F.coalesce(*[F.col(f"{lv}_ratio") for lv, _ in LEVELS])
+    pooled_levels = [lv for lv, _ in LEVELS if lv != "facility"]
+    pooled = F.coalesce(*[F.col(f"{lv}_ratio") for lv in pooled_levels])
+    n_f, own = F.col("facility_n"), F.col("facility_ratio")
+    shrunk = F.when(pooled.isNull(), own).otherwise(
+        (n_f * own + F.lit(prior_weight) * pooled) / (n_f + F.lit(prior_weight)))
+    ratio = F.when(own.isNotNull(), shrunk).otherwise(pooled)
     method = F.coalesce(*[F.when(F.col(f"{lv}_ratio").isNotNull(), F.lit(lv)) for lv, _ in LEVELS])
     support = F.coalesce(*[F.when(F.col(f"{lv}_ratio").isNotNull(), F.col(f"{lv}_n"))
                            for lv, _ in LEVELS])
