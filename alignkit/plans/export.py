@@ -60,7 +60,7 @@ def write_raw_export(rows: DataFrame, out_dir: str,
     spark = rows.sparkSession
     stage = f"{out_dir}/_staged"
     rows.select(*export.EXPORT_COLUMNS).write.partitionBy("ou").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(schemas.struct(schemas.EXPORT_ROWS)).parquet(stage)
     names = _countries(staged)
     if not names:
         spark.createDataFrame([("No data available for export.",)], "value string") \
