@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from alignkit.functions.columns import is_late, slash_path
 from alignkit.operators.adorn import clean_site_attributes
+from alignkit.session import shared_dir
 
 NULLS_MESSAGE = "Congratulations! You do not have any nulls."
 DUPLICATES_MESSAGE = "Congratulations! You do not have any duplicates."
@@ -191,6 +192,7 @@ def duplicate_id_clusters(attributes: DataFrame, max_rounds: int = 100) -> DataF
     short and survives lost executors.  The rounds needed grow with the diameter
     of the largest component.
     """
+    shared_dir(attributes.sparkSession)   # checkpoints go to the shared folder
     attrs = clean_site_attributes(attributes)
     id_keys = attrs.filter(F.col("moh_id").isNotNull()).select(
         "facility_uid", F.concat(F.lit("id:"), F.col("moh_id")).alias("key"))

@@ -8,6 +8,7 @@ table with it, and ``DataFrame.checkpoint()`` uses the same place.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,14 +46,26 @@ def build_session(master: str | None = None, app_name: str = "alignkit",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    The same folder is registered as the context's checkpoint folder, so
+    ``DataFrame.checkpoint()`` writes there too.  A session on a local master
+    without the setting gets a fresh temporary folder (a single machine has no
+    other shared place); on a cluster a missing setting is an error.
+    """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a folder "
-            "shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that write tables need a folder "
+                "shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="alignkit-checkpoints-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
