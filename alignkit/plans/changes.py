@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from alignkit import schemas
 from alignkit.functions.columns import micros
-from alignkit.operators import combine, ingest
+from alignkit.operators import combine, hierarchy, ingest
 from alignkit.plans.changelog import ChangeLog
 from alignkit.session import new_output_dir
 from alignkit.sources.tables import Inputs
@@ -75,17 +75,12 @@ def resolve_values(log: ChangeLog) -> DataFrame:
             .select(*ingest.CLEAN_COLUMNS))
 
 
-def resolve_values_of(log: ChangeLog, groups: DataFrame) -> DataFrame:
-    """Clean rows of the given (ou_uid, indicator, period) groups only.
-
-    All revisions of a key share its group, so filtering log entries by group
-    before resolving keeps whole keys.
-    """
+def resolve_values_of(log: ChangeLog, inputs: Inputs, groups: DataFrame) -> DataFrame:
+    """Clean rows whose facility's fact group is in ``groups`` (see ``rows_of_groups``)."""
     cols = [c for c in schemas.column_names(VALUE_LOG) if c not in ingest.VALUE_KEY]
     latest = F.max(F.struct("last_updated", "value", *[c for c in cols
                                                         if c not in ("last_updated", "value")]))
-    entries = log.entries().join(F.broadcast(groups), ["ou_uid", "indicator", "period"],
-                                 "left_semi")
+    entries = rows_of_groups(log.entries(), inputs, groups)
     return (entries.groupBy(*ingest.VALUE_KEY).agg(latest.alias("r"))
             .select(*ingest.VALUE_KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
             .filter(F.col("reason").isNull())
@@ -154,18 +149,49 @@ def resolve_facts(log: ChangeLog) -> DataFrame:
             .select(*REFRESH_COLUMNS))
 
 
+def facility_countries(inputs: Inputs) -> DataFrame:
+    """facility_uid -> country uid of the facility in the hierarchy."""
+    return (hierarchy.flatten_org_hierarchy(inputs.facilities, inputs.org_units)
+            .select("facility_uid", F.col("ou_uid").alias("_fact_ou_uid")))
+
+
+def touched_groups(batch: DataFrame, inputs: Inputs) -> DataFrame:
+    """(ou_uid, indicator, period) groups of the fact table a batch of raw rows can
+    change: by the country on the row and by the facility's country in the
+    hierarchy (the fact table's own key); only rows of reported indicators count."""
+    elements = F.broadcast(inputs.data_elements.filter(F.col("indicator").isNotNull())
+                           .select("de_uid", "indicator"))
+    rows = batch.join(elements, "de_uid").select("facility_uid", *GROUP)
+    by_row = rows.select(*GROUP)
+    by_facility = (rows.join(facility_countries(inputs), "facility_uid")
+                   .select(F.col("_fact_ou_uid").alias("ou_uid"), "indicator", "period"))
+    return by_row.unionByName(by_facility).distinct()
+
+
+def rows_of_groups(rows: DataFrame, inputs: Inputs, groups: DataFrame) -> DataFrame:
+    """Rows (raw values or logged values) whose facility's fact group is in ``groups``.
+
+    All revisions of a key share facility, element and year, so whole keys are
+    kept.  The groups are bounded by countries x indicators x years.
+    """
+    with_indicator = rows
+    if "indicator" not in rows.columns:
+        elements = F.broadcast(inputs.data_elements.filter(F.col("indicator").isNotNull())
+                               .select("de_uid", "indicator"))
+        with_indicator = rows.join(elements, "de_uid")
+    g = groups.select(F.col("ou_uid").alias("_fact_ou_uid"), "indicator", "period")
+    kept = (with_indicator.join(facility_countries(inputs), "facility_uid")
+            .join(F.broadcast(g), ["_fact_ou_uid", "indicator", "period"], "left_semi"))
+    return kept.select(*rows.columns)
+
+
 def refresh_groups(log: ChangeLog, inputs: Inputs, batch: DataFrame, batch_id: str) -> bool:
     """Recompute every (country, indicator, year) group touched by ``batch`` from all
     raw rows and append it; weights are group-wide, so whole groups are rebuilt."""
     if log.is_committed(batch_id):
         return False
-    elements = F.broadcast(inputs.data_elements.filter(F.col("indicator").isNotNull())
-                           .select("de_uid", "indicator"))
-    groups = batch.join(elements, "de_uid").select(*GROUP).distinct()
-    # All revisions of a key share its group, so filtering raw rows by group keeps
-    # whole keys; the groups are bounded by countries x indicators x years.
-    raw = (inputs.indicator_values.join(elements, "de_uid")
-           .join(F.broadcast(groups), GROUP, "left_semi").drop("indicator"))
+    groups = touched_groups(batch, inputs)
+    raw = rows_of_groups(inputs.indicator_values, inputs, groups)
     facts = combine.combined_data(inputs.with_table("indicator_values", raw))
     return log.append(_fact_entries(facts, groups), batch_id)
 
