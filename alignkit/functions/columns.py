@@ -129,3 +129,9 @@ def utc_month(ts: str | Column) -> Column:
     """First day of the UTC month of a timestamp, as a date."""
     day = F.date_from_unix_date(F.floor(micros(ts) / F.lit(86_400_000_000)).cast("int"))
     return F.trunc(day, "month")
+
+
+def page(df, order: Sequence[Column], number: int, size: int = 20):
+    """Page ``number`` (from 1) of ``size`` rows in a total ``order`` (a displayed
+    table page: the limit is the feature)."""
+    return df.orderBy(*order).offset((number - 1) * size).limit(size)

@@ -74,3 +74,50 @@ def pivot_stats(combined: DataFrame, measure: str = "ou_concordance") -> DataFra
                  F.stddev_samp(x).alias("stddev_samp"), F.min(x).alias("min_value"),
                  F.max(x).alias("max_value")))
 
+
+
+def _aggregator(name: str, measure: str, denominator: str | None):
+    x = F.col(measure)
+    menu = {
+        "count": F.count(F.lit(1)),
+        "count_unique": F.count_distinct(x),
+        "list_unique": F.array_join(F.sort_array(F.collect_set(x.cast("string"))), ", "),
+        "sum": F.sum(x),
+        "average": F.avg(x),
+        "median": F.median(x),
+        "var_samp": F.var_samp(x),
+        "stddev_samp": F.stddev_samp(x),
+        "min": F.min(x),
+        "max": F.max(x),
+    }
+    if name in menu:
+        return menu[name]
+    if name == "sum_over_sum":
+        if denominator is None:
+            raise ValueError("sum_over_sum needs a denominator column")
+        return F.try_divide(F.sum(x), F.sum(denominator))
+    raise ValueError(f"unknown aggregator {name!r}")
+
+
+def pivot_table(df: DataFrame, rows: Sequence[str], column: str, values: Sequence,
+                measure: str, aggregator: str = "sum", denominator: str | None = None,
+                order_by: str | None = None) -> DataFrame:
+    """General pivot: one row per value combination of ``rows``, one column per
+    entry of ``values`` (the distinct values of ``column`` to show).
+
+    ``aggregator``: count, count_unique, list_unique, sum, average, median,
+    var_samp, stddev_samp, min, max, first, last (by ``order_by``) or
+    sum_over_sum (``measure`` over ``denominator``).  Each cell is aggregated once
+    per (rows, column) group, then the small result is spread into columns.
+    """
+    if aggregator in ("first", "last"):
+        if order_by is None:
+            raise ValueError("first/last need an order_by column")
+        pick = F.min_by if aggregator == "first" else F.max_by
+        agg = pick(F.col(measure), F.col(order_by))
+    else:
+        agg = _aggregator(aggregator, measure, denominator)
+    cells = df.groupBy(*rows, column).agg(agg.alias("_cell"))
+    return cells.groupBy(*rows).agg(
+        *[F.first(F.when(F.col(column) == F.lit(v), F.col("_cell")), ignorenulls=True)
+          .alias(str(v)) for v in values])

@@ -106,3 +106,19 @@ def test_weights_sum_to_one_and_concordance_in_range(spark, sf001):
             if r.n is not None}
     assert sums == per_ou
     assert summaries.SUMMARY_KEY == ["ou", "indicator", "period"]
+
+
+def test_pivot_table_aggregators(spark):
+    from alignkit.operators.pivot import pivot_table
+    df = spark.createDataFrame(
+        [("A", 2020, 1.0, 2.0, 1), ("A", 2020, 3.0, 2.0, 2), ("A", 2021, None, 1.0, 3),
+         ("B", 2020, 5.0, 0.0, 4)], "ou string, period int, x double, d double, t int")
+    def cells(agg, **kw):
+        out = pivot_table(df, ["ou"], "period", [2020, 2021], "x", agg, **kw).collect()
+        return {r.ou: (r["2020"], r["2021"]) for r in out}
+    assert cells("sum") == {"A": (4.0, None), "B": (5.0, None)}
+    assert cells("count") == {"A": (2, 1), "B": (1, None)}
+    assert cells("median") == {"A": (2.0, None), "B": (5.0, None)}
+    assert cells("list_unique") == {"A": ("1.0, 3.0", ""), "B": ("5.0", None)}
+    assert cells("last", order_by="t") == {"A": (3.0, None), "B": (5.0, None)}
+    assert cells("sum_over_sum", denominator="d") == {"A": (1.0, None), "B": (None, None)}
