@@ -80,3 +80,19 @@ def moh_coverage_by_snu2(combined: DataFrame) -> DataFrame:
             .withColumn("coverage", F.try_divide(F.col("both_sites"), F.col("pepfar_sites")))
             .select("ou_uid", "ou", "snu1_uid", "snu2_uid", "snu2", "indicator", "period",
                     "pepfar_sites", "both_sites", "moh_only_sites", "coverage"))
+
+
+def emr_concordance_gap(combined: DataFrame) -> DataFrame:
+    """Does EMR use go with better agreement?  Per country, indicator and year: the
+    donor-weighted concordance of 'Both' sites that use an EMR and of those that do
+    not (sites with unknown EMR use are left out), and the difference."""
+    both = _both(combined)
+    emr, no_emr = F.col("emr_present") == F.lit(True), F.col("emr_present") == F.lit(False)
+    ps = F.col("pepfar") * similarity("moh", "pepfar")
+
+    def weighted(cond):
+        return F.try_divide(F.sum(F.when(cond, ps)), F.sum(F.when(cond, F.col("pepfar"))))
+    g = both.groupBy("ou", "indicator", "period").agg(
+        count_if(emr).alias("emr_sites"), count_if(no_emr).alias("non_emr_sites"),
+        weighted(emr).alias("emr_concordance"), weighted(no_emr).alias("non_emr_concordance"))
+    return g.withColumn("gap", F.col("emr_concordance") - F.col("non_emr_concordance"))

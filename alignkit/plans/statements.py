@@ -664,3 +664,18 @@ FROM combined GROUP BY ou"""
 PIVOT_EXPORT_CSV = BASE + """
 SELECT ou, ou || ' _pivot_data.csv' AS file_name, count(DISTINCT indicator) + 2 AS n_lines
 FROM combined GROUP BY ou"""
+
+EMR_CONCORDANCE_GAP = BASE + f"""
+SELECT ou, indicator, period, emr_sites, non_emr_sites, emr_c AS emr_concordance,
+       non_emr_c AS non_emr_concordance, emr_c - non_emr_c AS gap FROM (
+  SELECT ou, indicator, period,
+    count(*) FILTER (WHERE emr_present) AS emr_sites,
+    count(*) FILTER (WHERE NOT emr_present) AS non_emr_sites,
+    CASE WHEN sum(pepfar) FILTER (WHERE emr_present) <> 0
+         THEN sum(pepfar * {SIMILARITY}) FILTER (WHERE emr_present)
+              / sum(pepfar) FILTER (WHERE emr_present) END AS emr_c,
+    CASE WHEN sum(pepfar) FILTER (WHERE NOT emr_present) <> 0
+         THEN sum(pepfar * {SIMILARITY}) FILTER (WHERE NOT emr_present)
+              / sum(pepfar) FILTER (WHERE NOT emr_present) END AS non_emr_c
+  FROM combined WHERE reported_by = 'Both'
+  GROUP BY ou, indicator, period)"""

@@ -359,3 +359,8 @@ def approx_concordance_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def moh_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ministry values for donor-only rows (ratio model)."""
     return imputation.moh_value_imputation(_combined(spark, data_dir))
+
+
+def emr_concordance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concordance of EMR sites against non-EMR sites per country, indicator, year."""
+    return geo.emr_concordance_gap(_combined(spark, data_dir))
