@@ -36,17 +36,24 @@ def hierarchy_rows(inputs: Inputs, countries: Sequence[str] | None = None) -> Da
     return flat.filter(in_list("ou_uid", countries)) if countries is not None else flat
 
 
-def weighted_rows(facts: DataFrame, flat: DataFrame, emr: DataFrame) -> DataFrame:
-    """Facts with hierarchy and EMR flag, then the weights of every level."""
+def weighted_rows(facts: DataFrame, sites: DataFrame, emr: DataFrame) -> DataFrame:
+    """Facts with the facility's site columns and EMR flag, then the weights of
+    every level.  ``sites`` is one row per facility (hierarchy, maybe attributes)."""
     rows = (facts.drop("ou_uid")
-            .join(flat, "facility_uid", "inner")
+            .join(sites, "facility_uid", "inner")
             .join(emr, adorn.FACT_KEY, "left"))
     return weights.add_weights(rows)
 
 
-def combine(weighted: DataFrame, attributes: DataFrame) -> DataFrame:
+def facility_sites(flat: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Hierarchy and attributes of every facility: both are facility-sized, so they
+    are joined to each other first and the facts are joined once."""
+    return flat.join(attributes, "facility_uid", "left")
+
+
+def combine(weighted: DataFrame) -> DataFrame:
     both_present = F.col("moh").isNotNull() & F.col("pepfar").isNotNull()
-    return (weighted.join(attributes, "facility_uid", "left")
+    return (weighted
             .withColumn("absolute_difference",
                         F.when(both_present, F.abs(F.col("pepfar") - F.col("moh"))))
             .select(*COMBINED_COLUMNS))
@@ -69,7 +76,7 @@ def combined_data(inputs: Inputs, countries: Sequence[str] | None = None,
     flat = hierarchy_rows(inputs, countries)
     emr = adorn.emr_presence(inputs.emr_values, inputs.data_elements, inputs.periods)
     attrs = adorn.clean_site_attributes(inputs.site_attributes)
-    return combine(weighted_rows(facts, flat, emr), attrs)
+    return combine(weighted_rows(facts, facility_sites(flat, attrs), emr))
 
 
 def weights_table(inputs: Inputs, countries: Sequence[str] | None = None) -> DataFrame:

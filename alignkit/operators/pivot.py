@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alignkit.functions.quantiles import exact_median
+
 # Fiscal-year columns of the default pivot.
 PIVOT_YEARS = list(range(2018, 2026))
 
@@ -63,16 +65,20 @@ def pivot_fractions(totals: DataFrame) -> DataFrame:
 def pivot_stats(combined: DataFrame, measure: str = "ou_concordance") -> DataFrame:
     """Counts, mean, median, sample variance and deviation, min and max per cell.
 
-    The median is exact (Spark's ``median``); its buffer holds the distinct values
-    of one cell, which is at most one value per facility.
+    The median is exact and computed without holding a cell in one buffer
+    (``functions.quantiles.exact_median``); cells are few, so the join is small.
     """
     x = F.col(measure)
-    return (combined.groupBy("ou", "indicator", "period")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(x).alias("n_values"),
-                 F.count_distinct(x).alias("n_distinct"), F.avg(x).alias("mean"),
-                 F.median(x).alias("median"), F.var_samp(x).alias("var_samp"),
-                 F.stddev_samp(x).alias("stddev_samp"), F.min(x).alias("min_value"),
-                 F.max(x).alias("max_value")))
+    key = ["ou", "indicator", "period"]
+    stats = (combined.groupBy(*key)
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(x).alias("n_values"),
+                  F.count_distinct(x).alias("n_distinct"), F.avg(x).alias("mean"),
+                  F.var_samp(x).alias("var_samp"), F.stddev_samp(x).alias("stddev_samp"),
+                  F.min(x).alias("min_value"), F.max(x).alias("max_value")))
+    medians = exact_median(combined, key, measure)
+    return (stats.join(medians, key, "left")
+            .select(*key, "n_rows", "n_values", "n_distinct", "mean", "median", "var_samp",
+                    "stddev_samp", "min_value", "max_value"))
 
 
 
@@ -84,7 +90,6 @@ def _aggregator(name: str, measure: str, denominator: str | None):
         "list_unique": F.array_join(F.sort_array(F.collect_set(x.cast("string"))), ", "),
         "sum": F.sum(x),
         "average": F.avg(x),
-        "median": F.median(x),
         "var_samp": F.var_samp(x),
         "stddev_samp": F.stddev_samp(x),
         "min": F.min(x),
@@ -110,6 +115,11 @@ def pivot_table(df: DataFrame, rows: Sequence[str], column: str, values: Sequenc
     sum_over_sum (``measure`` over ``denominator``).  Each cell is aggregated once
     per (rows, column) group, then the small result is spread into columns.
     """
+    if aggregator == "median":
+        cells = exact_median(df, [*rows, column], measure, out="_cell")
+        return cells.groupBy(*rows).agg(
+            *[F.first(F.when(F.col(column) == F.lit(v), F.col("_cell")), ignorenulls=True)
+              .alias(str(v)) for v in values])
     if aggregator in ("first", "last"):
         if order_by is None:
             raise ValueError("first/last need an order_by column")

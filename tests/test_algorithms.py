@@ -130,3 +130,23 @@ def test_imputation_beats_naive_on_held_out_rows(spark):
     (r,) = imputation.holdout_error(df).collect()
     assert r.n > 0
     assert r.model_mae < 0.5 * r.naive_mae
+
+
+def test_exact_median_matches_brute_force(spark):
+    from statistics import median
+
+    from alignkit.functions.quantiles import exact_median
+    rnd = random.Random(9)
+    rows = []
+    for i in range(30000):
+        g = "hot" if i % 3 else f"g{i % 50}"
+        v = float(rnd.randrange(0, 200)) if i % 5 else rnd.random()   # ties and spread
+        rows.append((g, None if i % 97 == 0 else v))
+    rows += [("one", 4.0), ("two", 1.0), ("two", 2.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
+    by = defaultdict(list)
+    for g, v in rows:
+        if v is not None:
+            by[g].append(v)
+    assert got == {g: median(vs) for g, vs in by.items()}
