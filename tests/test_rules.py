@@ -167,3 +167,48 @@ def test_full_join_with_history_keeps_both_sides(spark):
                    ("B", "HTS_TST", 2019): (None, None, "No")}
     empty = summaries.country_summary(combined, history, indicators=[]).count()
     assert empty == 0
+
+
+def test_null_keys_match_in_the_history_join(spark):
+    combined = spark.createDataFrame(
+        [("A", None, 2020, 1.0, 1.0, "Both", 1.0)],
+        "ou string, indicator string, period int, moh double, pepfar double, "
+        "reported_by string, ou_concordance double")
+    history = spark.createDataFrame(
+        [("A", 2020, None, "Fine", "Data Fine", "Yes", ts(2021, 1, 1))],
+        "ou_name string, period int, indicator string, has_disag_mapping string, "
+        "has_mapping_result_data string, has_results_data string, imported_at timestamp")
+    rows = summaries.country_summary(combined, history).collect()
+    assert len(rows) == 1 and rows[0].moh_aligned == 1 and rows[0].has_results_data == "Yes"
+
+
+def test_distinct_count_counts_missing_as_a_value_and_menu_years_as_numbers(spark):
+    df = spark.createDataFrame([("g", "a"), ("g", None), ("g", "a"), ("h", None)],
+                               "g string, u string")
+    got = {r.g: r.n for r in df.groupBy("g").agg(
+        C.count_distinct_with_null("u").alias("n")).collect()}
+    assert got == {"g": 2, "h": 1}
+    years = spark.createDataFrame([(2018,), (2019,)], "period int")
+    assert years.filter(C.in_list("period", C.as_int_list(["2019"]))).count() == 1
+
+
+def test_unknown_indicator_sorts_last_and_zero_sites_give_no_ratio(spark):
+    summary = spark.createDataFrame(
+        [("A", "ZZ_NEW", 2023, None, None, None, None, None, "Data Fine", "Yes"),
+         ("A", "HTS_TST", 2023, 1.0, 1.0, 1, 1.0, "Fine", "Data Fine", "Yes")],
+        "ou string, indicator string, period int, moh_total double, pepfar_total double, "
+        "moh_aligned bigint, concordance double, has_disag_mapping string, "
+        "has_mapping_result_data string, has_results_data string")
+    rows = summaries.indicator_table(summary).collect()
+    assert [(r.indicator, r.ord) for r in rows] == [("HTS_TST", 1), ("ZZ_NEW", None)]
+    facts = spark.createDataFrame(
+        [("A", "TX_CURR", 2023, 5.0, None, "MOH", None, None)],
+        "ou string, indicator string, period int, moh double, pepfar double, "
+        "reported_by string, ou_concordance double, absolute_difference double")
+    history = spark.createDataFrame([], "ou_name string, period int, indicator string, "
+                                        "has_disag_mapping string, "
+                                        "has_mapping_result_data string, "
+                                        "has_results_data string, imported_at timestamp")
+    (d,) = dashboard.dashboard(facts, history).collect()
+    assert (d.moh_sites, d.pepfar_sites, d.pct_moh_supported, d.pct_results_supported,
+            d.abs_diff, d.abs_diff_text) == (1, 0, None, None, None, None)
