@@ -135,3 +135,14 @@ def page(df, order: Sequence[Column], number: int, size: int = 20):
     """Page ``number`` (from 1) of ``size`` rows in a total ``order`` (a displayed
     table page: the limit is the feature)."""
     return df.orderBy(*order).offset((number - 1) * size).limit(size)
+
+
+def bounded(df):
+    """Keep a small result in one partition.
+
+    Only for results whose size is bounded by the fixed dimensions (countries x
+    indicators x years, the org-unit tree, the import history): operators on them
+    (deduplication, windows, joins with other bounded results) then need no
+    shuffle, and a single task handles them easily at any data scale.
+    """
+    return df.coalesce(1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alignkit.functions.columns import bounded
+
 FACT_KEY = ["facility_uid", "indicator", "period"]
 
 
@@ -67,7 +69,11 @@ def clean_site_attributes(site_attributes: DataFrame) -> DataFrame:
 
 
 def latest_import_history(import_history: DataFrame) -> DataFrame:
-    """One row per (country name, fiscal year, indicator); repeats are copies."""
-    return (import_history.dropDuplicates(["ou_name", "period", "indicator"])
+    """One row per (country name, fiscal year, indicator); repeats are copies.
+
+    The history has a fixed size (countries x years x indicators), so it is
+    deduplicated in one partition without a shuffle.
+    """
+    return (bounded(import_history).dropDuplicates(["ou_name", "period", "indicator"])
             .select("ou_name", "period", "indicator", "has_disag_mapping",
                     "has_mapping_result_data", "has_results_data", "imported_at"))

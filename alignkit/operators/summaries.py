@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from alignkit.functions.columns import as_int_list, in_list, round_half_up, strict_sum
+from alignkit.functions.columns import (as_int_list, bounded, in_list, round_half_up,
+                                        strict_sum)
 from alignkit.operators.adorn import latest_import_history
 from alignkit.sources.dims import VIRAL_LOAD_FIRST_YEAR, VIRAL_LOAD_INDICATORS, indicator_dim
 
@@ -36,7 +37,12 @@ def _history(import_history: DataFrame, ou, indicators, periods) -> DataFrame:
 
 
 def _full_join_history(groups: DataFrame, history: DataFrame) -> DataFrame:
-    """Full outer join on (country, indicator, year); keys match NULL to NULL."""
+    """Full outer join on (country, indicator, year); keys match NULL to NULL.
+
+    Both sides are bounded by countries x indicators x years (x provenance), so
+    the join runs in one partition without shuffling either side.
+    """
+    groups, history = bounded(groups), bounded(history)
     cond = [groups["ou"].eqNullSafe(history["_h_ou"]),
             groups["indicator"].eqNullSafe(history["_h_indicator"]),
             groups["period"].eqNullSafe(history["_h_period"])]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from alignkit.functions.columns import similarity
+from alignkit.functions.columns import bounded, similarity
 
 # Group keys of each weighting level, besides indicator and period.
 LEVEL_KEYS = {
@@ -42,8 +42,8 @@ def group_totals(rows: DataFrame) -> DataFrame:
     group; windows over that small result give the total of each level.  Its size
     is bounded by districts x EMR flag (3) x indicators x years.
     """
-    fine = (rows.filter(F.col("reported_by") == "Both")
-            .groupBy(*FINEST_KEYS).agg(F.sum("pepfar").alias("_total")))
+    fine = bounded(rows.filter(F.col("reported_by") == "Both")
+                   .groupBy(*FINEST_KEYS).agg(F.sum("pepfar").alias("_total")))
     return fine.select(
         *[F.col(k).alias(f"_t_{k}") for k in FINEST_KEYS],
         *[F.sum("_total").over(Window.partitionBy(*keys, "indicator", "period"))
