@@ -25,15 +25,41 @@ from alignkit.sources.tables import Inputs
 COMBINED_COLUMNS = schemas.column_names(schemas.COMBINED)
 
 
-def clean_values(inputs: Inputs, countries: Sequence[str] | None = None,
-                 as_of: dt.date | None = None) -> DataFrame:
-    return ingest.clean_values(inputs.indicator_values, inputs.facilities,
-                               inputs.data_elements, countries, as_of)
+Countries = Sequence[str] | DataFrame | None
+
+
+def country_units_named(org_units: DataFrame, name: str) -> DataFrame:
+    """Uids (column ``ou_uid``) of the country-level org units called ``name``."""
+    return (org_units.filter((F.col("level") == 3) & (F.col("name") == F.lit(name)))
+            .select(F.col("uid").alias("ou_uid")))
 
 
-def hierarchy_rows(inputs: Inputs, countries: Sequence[str] | None = None) -> DataFrame:
+def hierarchy_rows(inputs: Inputs, countries: Countries = None) -> DataFrame:
+    """Flattened hierarchy, optionally of some countries only: a list of uids, or a
+    frame with an ``ou_uid`` column (bounded: country-level org units)."""
     flat = hierarchy.flatten_org_hierarchy(inputs.facilities, inputs.org_units)
-    return flat.filter(in_list("ou_uid", countries)) if countries is not None else flat
+    if countries is None:
+        return flat
+    if isinstance(countries, DataFrame):
+        return flat.join(F.broadcast(countries.select("ou_uid").distinct()), "ou_uid",
+                         "left_semi")
+    return flat.filter(in_list("ou_uid", countries))
+
+
+def values_of_countries(values: DataFrame, flat: DataFrame) -> DataFrame:
+    """Raw or clean value rows of the facilities in ``flat``: a country's facts are
+    those of its facilities in the hierarchy, whatever country a row names."""
+    return values.join(flat.select("facility_uid"), "facility_uid", "left_semi")
+
+
+def clean_values(inputs: Inputs, countries: Countries = None,
+                 as_of: dt.date | None = None) -> DataFrame:
+    """Clean value table, optionally restricted to the facilities of ``countries``
+    before any aggregation."""
+    values = inputs.indicator_values
+    if countries is not None:
+        values = values_of_countries(values, hierarchy_rows(inputs, countries))
+    return ingest.clean_values(values, inputs.facilities, inputs.data_elements, None, as_of)
 
 
 def weighted_rows(facts: DataFrame, sites: DataFrame, emr: DataFrame) -> DataFrame:
@@ -59,21 +85,22 @@ def combine(weighted: DataFrame) -> DataFrame:
             .select(*COMBINED_COLUMNS))
 
 
-def combined_data(inputs: Inputs, countries: Sequence[str] | None = None,
+def combined_data(inputs: Inputs, countries: Countries = None,
                   as_of: dt.date | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Build the fact table (lazy).
 
-    ``countries``: list of country uids, ``None`` for all.  A country's rows do not
-    depend on the other countries chosen, because every weight group lies inside
-    one country.  ``clean`` replaces the clean value table (for example a written
-    one) when given.
+    ``countries``: country uids (a list, or a frame with ``ou_uid``), ``None`` for
+    all.  The values are restricted to the countries' facilities before the first
+    aggregation, and a country's rows do not depend on the other countries chosen,
+    because every weight group lies inside one country.  ``clean`` replaces the
+    clean value table (for example a written one) when given.
     """
+    flat = hierarchy_rows(inputs, countries)
     if clean is None:
         clean = clean_values(inputs, countries, as_of)
     elif countries is not None:
-        clean = clean.filter(in_list("ou_uid", countries))
+        clean = values_of_countries(clean, flat)
     facts = adorn.adorn_indicator_data(clean)
-    flat = hierarchy_rows(inputs, countries)
     emr = adorn.emr_presence(inputs.emr_values, inputs.data_elements, inputs.periods)
     attrs = adorn.clean_site_attributes(inputs.site_attributes)
     return combine(weighted_rows(facts, facility_sites(flat, attrs), emr))

@@ -7,14 +7,13 @@ not need and pushes its filters into the scans.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignkit.operators import (access, adorn, approx, combine, dashboard as dash, geo,
-                                hierarchy, imputation, ingest, integrity, pivot, sites,
+                                hierarchy, imputation, integrity, pivot, sites,
                                 summaries, weights)
 from alignkit.sources.tables import Inputs
 
@@ -201,8 +200,12 @@ def country_summary_filtered(spark: SparkSession, data_dir: str, ou: str = "Velu
                              indicators: Sequence[str] | None = ("HTS_TST", "TX_CURR",
                                                                  "TX_PVLS_NUM"),
                              periods: Sequence[int] | None = (2019, 2021, 2026)) -> DataFrame:
-    """The country summary for one country and the filter panel's selections."""
-    return _summary(spark, data_dir, ou=ou, indicators=indicators, periods=periods)
+    """The country summary for one country and the filter panel's selections; only
+    that country's facilities are aggregated."""
+    inputs = Inputs(spark, data_dir)
+    facts = combine.combined_data(inputs, combine.country_units_named(inputs.org_units, ou))
+    return summaries.country_summary(facts, inputs.import_history, ou=ou,
+                                     indicators=indicators, periods=periods)
 
 
 def matching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +218,8 @@ def reporting_counts(spark: SparkSession, data_dir: str, ou: str = "Veluzia",
                      periods: Sequence[int] = (2023,)) -> DataFrame:
     """Sites reporting to both sources versus the donor only, one country and year."""
     inputs = Inputs(spark, data_dir)
-    countries = None
-    ms = summaries.matching_summary(combine.combined_data(inputs, countries),
-                                    inputs.import_history, ou=ou, periods=periods)
+    facts = combine.combined_data(inputs, combine.country_units_named(inputs.org_units, ou))
+    ms = summaries.matching_summary(facts, inputs.import_history, ou=ou, periods=periods)
     return summaries.reporting_counts(ms, ou, periods)
 
 

@@ -9,7 +9,6 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from alignkit import schemas
 from alignkit.operators import combine
 from alignkit.plans import changes
 from alignkit.plans.changelog import ChangeLog

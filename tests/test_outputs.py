@@ -122,3 +122,17 @@ def test_pivot_table_aggregators(spark):
     assert cells("list_unique") == {"A": ("1.0, 3.0", ""), "B": ("5.0", None)}
     assert cells("last", order_by="t") == {"A": (3.0, None), "B": (5.0, None)}
     assert cells("sum_over_sum", denominator="d") == {"A": (1.0, None), "B": (None, None)}
+
+
+def test_country_selection_does_not_change_a_countrys_rows(spark, odd):
+    from alignkit.operators import combine
+    from alignkit.sources.tables import Inputs
+    inputs = Inputs(spark, odd)
+    full = combine.combined_data(inputs)
+    some = [r.ou_uid for r in full.select("ou_uid").distinct().orderBy("ou_uid").limit(2).collect()]
+    chosen = combine.combined_data(inputs, some)
+    expected = full.filter(F.col("ou_uid").isin(some)).toPandas()
+    assert_same_rows(chosen, expected, ["facility_uid", "indicator", "period"])
+    by_name = combine.combined_data(
+        inputs, combine.country_units_named(inputs.org_units, expected["ou"].iloc[0]))
+    assert by_name.count() == int((expected["ou"] == expected["ou"].iloc[0]).sum())
