@@ -138,11 +138,11 @@ def page(df, order: Sequence[Column], number: int, size: int = 20):
 
 
 def bounded(df):
-    """Keep a small result in one partition.
+    """Read a fixed-size input table into one partition.
 
-    Only for results whose size is bounded by the fixed dimensions (countries x
-    indicators x years, the org-unit tree, the import history): operators on them
-    (deduplication, windows, joins with other bounded results) then need no
-    shuffle, and a single task handles them easily at any data scale.
+    Only for raw tables whose size does not grow with the data (the import history,
+    the org-unit tree): deduplicating them then needs no shuffle.  Never for the
+    output of an aggregation over the facts: ``coalesce`` is narrow, so it would
+    pull the whole reduce side of that aggregation into a single task.
     """
     return df.coalesce(1)
