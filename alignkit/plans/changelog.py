@@ -30,10 +30,14 @@ COMMITS = "batch_id string, attempt string, seq bigint, kind string"
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, root: str, ddl: str):
+    def __init__(self, spark: SparkSession, root: str, ddl: str,
+                 partition_by: tuple[str, ...] = ()):
+        """``partition_by``: columns of ``ddl`` the data is also partitioned by
+        (inside each batch), so readers filtering on them skip whole folders."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.ddl = ddl
+        self.partition_by = tuple(partition_by)
         self.data_path = f"{self.root}/data"
         self.commits_path = f"{self.root}/commits"
 
@@ -54,7 +58,8 @@ class ChangeLog:
         attempt = uuid.uuid4().hex
         (df.select(*schemas.column_names(self.ddl))
          .withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(self.data_path))
+         .write.mode("append").partitionBy("batch_id", "attempt", *self.partition_by)
+         .parquet(self.data_path))
         seq = self.commits().agg(F.max("seq")).first()[0]
         seq = 0 if seq is None else seq + 1
         record = self.spark.createDataFrame([(batch_id, attempt, seq, kind)],

@@ -40,6 +40,12 @@ FACT_LOG = (
     "absolute_difference double, group_ou_uid string, group_indicator string, group_period int")
 
 
+def value_log(spark: SparkSession, root: str) -> ChangeLog:
+    """Change log of the clean value table, partitioned by fiscal year inside each
+    batch: resolving the rows of some groups reads only their years."""
+    return ChangeLog(spark, root, VALUE_LOG, partition_by=("period",))
+
+
 def _cutoff_micros(cutoff: dt.datetime) -> int:
     if cutoff.tzinfo is None:
         cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
@@ -98,7 +104,7 @@ def upsert_indicator_values(spark: SparkSession, data_dir: str,
     """Build the clean table from rows before ``cutoff``, then merge the rows from
     ``cutoff`` on as one batch (twice: the second merge is a no-op)."""
     inputs = Inputs(spark, data_dir)
-    log = ChangeLog(spark, log_dir or new_output_dir(spark, "clean-values"), VALUE_LOG)
+    log = value_log(spark, log_dir or new_output_dir(spark, "clean-values"))
     older, newer = split_at(inputs.indicator_values, cutoff)
     log.append(value_log_entries(older, inputs), "base", kind="snapshot")
     batch_id = f"raw-from-{cutoff.isoformat()}"

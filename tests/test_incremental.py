@@ -46,7 +46,7 @@ def test_stream_in_many_batches_with_restart_equals_full_ingest(spark, sf0001, s
     for p in paths[:3]:
         os.rename(p, os.path.join(source, os.path.basename(p)))
     inputs = Inputs(spark, sf0001)
-    log = ChangeLog(spark, os.path.join(scratch_dir, "log"), changes.VALUE_LOG)
+    log = changes.value_log(spark, os.path.join(scratch_dir, "log"))
     ckpt = os.path.join(scratch_dir, "checkpoint")
     stream = streams.value_stream(spark, source, "indicator_values-*.parquet", 1)
     streams.maintain_clean_values(stream, inputs, log, ckpt)
@@ -63,15 +63,16 @@ def test_stream_in_many_batches_with_restart_equals_full_ingest(spark, sf0001, s
 
 def test_merge_rerun_and_resume_after_stop(spark, sf0001, scratch_dir):
     inputs = Inputs(spark, sf0001)
-    log = ChangeLog(spark, os.path.join(scratch_dir, "log"), changes.VALUE_LOG)
+    log = changes.value_log(spark, os.path.join(scratch_dir, "log"))
     older, newer = changes.split_at(inputs.indicator_values, changes.DEFAULT_CUTOFF)
     assert log.append(changes.value_log_entries(older, inputs), "base", kind="snapshot")
     # A stopped merge: data written, no commit record.  Readers must not see it.
     (changes.value_log_entries(newer, inputs)
      .withColumn("batch_id", F.lit("b1")).withColumn("attempt", F.lit("stopped"))
-     .write.mode("append").partitionBy("batch_id", "attempt").parquet(log.data_path))
+     .write.mode("append").partitionBy("batch_id", "attempt", "period")
+     .parquet(log.data_path))
     before = changes.resolve_values(log).count()
-    assert before == changes.resolve_values(ChangeLog(spark, log.root, log.ddl)).count()
+    assert before == changes.resolve_values(changes.value_log(spark, log.root)).count()
     assert changes.merge_values(log, newer, inputs, "b1")        # resumes
     assert not changes.merge_values(log, newer, inputs, "b1")    # rerun: no-op
     result = changes.resolve_values(log)
@@ -100,7 +101,7 @@ def test_stream_country_summary_and_late_counts_over_split_input(spark, sf0001,
     os.makedirs(source)
     _split_raw_values(sf0001, source, parts=4, seed=2)
     inputs = Inputs(spark, sf0001)
-    values = ChangeLog(spark, os.path.join(scratch_dir, "v"), changes.VALUE_LOG)
+    values = changes.value_log(spark, os.path.join(scratch_dir, "v"))
     summary = ChangeLog(spark, os.path.join(scratch_dir, "s"), streams.SUMMARY_LOG)
     stream = streams.value_stream(spark, source, "indicator_values-*.parquet", 1)
     streams.maintain_country_summary(stream, inputs, values, summary,
