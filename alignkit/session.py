@@ -24,7 +24,6 @@ RECOMMENDED_CONF = {
     # Joins with a side below this size (checked from statistics, and again at
     # run time by adaptive execution) are broadcast; larger sides sort-merge.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
