@@ -96,3 +96,19 @@ def emr_concordance_gap(combined: DataFrame) -> DataFrame:
         count_if(emr).alias("emr_sites"), count_if(no_emr).alias("non_emr_sites"),
         weighted(emr).alias("emr_concordance"), weighted(no_emr).alias("non_emr_concordance"))
     return g.withColumn("gap", F.col("emr_concordance") - F.col("non_emr_concordance"))
+
+
+def concordance_by_disaggregate(by_disaggregate: DataFrame, flat: DataFrame) -> DataFrame:
+    """Which disaggregates (age/sex/result groups) the two sources disagree on: per
+    country, indicator, year and disaggregate, the donor-weighted similarity of the
+    facility-disaggregate values reported by both sources."""
+    rows = (by_disaggregate.filter(F.col("reported_by") == "Both")
+            .join(flat.select("facility_uid", "ou_uid", "ou"), "facility_uid")
+            .withColumn("_ps", F.col("pepfar") * similarity("moh", "pepfar")))
+    return (rows.groupBy("ou_uid", "indicator", "period", "coc_uid")
+            .agg(F.first("ou").alias("ou"), F.first("coc_name").alias("coc_name"),
+                 F.count(F.lit(1)).alias("both_sites"), F.sum("pepfar").alias("pepfar_total"),
+                 F.sum("moh").alias("moh_total"), F.sum("_ps").alias("_ps_total"))
+            .select("ou_uid", "ou", "indicator", "period", "coc_uid", "coc_name", "both_sites",
+                    "pepfar_total", "moh_total",
+                    F.try_divide(F.col("_ps_total"), F.col("pepfar_total")).alias("concordance")))

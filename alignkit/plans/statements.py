@@ -679,3 +679,19 @@ SELECT ou, indicator, period, emr_sites, non_emr_sites, emr_c AS emr_concordance
               / sum(pepfar) FILTER (WHERE NOT emr_present) END AS non_emr_c
   FROM combined WHERE reported_by = 'Both'
   GROUP BY ou, indicator, period)"""
+
+CONCORDANCE_BY_DISAGGREGATE = BASE + f""",
+d AS (
+  SELECT facility_uid, indicator, period, coc_uid, any_value(cc.coc_name) AS coc_name,
+         max(CASE WHEN source = 'MOH' THEN value END) AS moh,
+         max(CASE WHEN source = 'PEPFAR' THEN value END) AS pepfar
+  FROM clean LEFT JOIN category_combos cc USING (coc_uid)
+  GROUP BY facility_uid, indicator, period, coc_uid)
+SELECT f.ou_uid, any_value(f.ou) AS ou, d.indicator, d.period, d.coc_uid,
+       any_value(d.coc_name) AS coc_name, count(*) AS both_sites, sum(pepfar) AS pepfar_total,
+       sum(moh) AS moh_total,
+       CASE WHEN sum(pepfar) <> 0 THEN sum(pepfar * {SIMILARITY}) / sum(pepfar) END
+         AS concordance
+FROM d JOIN flat f ON d.facility_uid = f.facility_uid
+WHERE d.moh IS NOT NULL AND d.pepfar IS NOT NULL
+GROUP BY f.ou_uid, d.indicator, d.period, d.coc_uid"""

@@ -366,3 +366,11 @@ def moh_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def emr_concordance_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concordance of EMR sites against non-EMR sites per country, indicator, year."""
     return geo.emr_concordance_gap(_combined(spark, data_dir))
+
+
+def concordance_by_disaggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted concordance per country, indicator, year and disaggregate."""
+    inputs = Inputs(spark, data_dir)
+    by_coc = adorn.values_by_disaggregate(combine.clean_values(inputs), inputs.category_combos)
+    flat = hierarchy.flatten_org_hierarchy(inputs.facilities, inputs.org_units)
+    return geo.concordance_by_disaggregate(by_coc, flat)
