@@ -313,48 +313,59 @@ def dashboard_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concordance_by_snu1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted concordance of 'Both' sites per province, indicator and year."""
     return geo.concordance_by_snu1(_combined(spark, data_dir))
 
 
 def concordance_by_snu2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted concordance of 'Both' sites per district, indicator and year."""
     return geo.concordance_by_snu2(_combined(spark, data_dir))
 
 
 def concordance_by_emr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted concordance per country, indicator and year, split by EMR use."""
     return geo.concordance_by_emr(_combined(spark, data_dir))
 
 
 def concordance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District, province, country and all-country concordance in one result."""
     return geo.concordance_rollup(_combined(spark, data_dir))
 
 
 def moh_coverage_by_snu2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of donor-reporting facilities of a district the ministry reports too."""
     return geo.moh_coverage_by_snu2(_combined(spark, data_dir))
 
 
 def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default pivot: (country, indicator) x fiscal years 2018-2025 of concordance sums."""
     return pivot.pivot_sum(_combined(spark, data_dir))
 
 
 def pivot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pivot in long form with row, column and grand totals per country."""
     return pivot.pivot_totals(_combined(spark, data_dir))
 
 
 def pivot_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pivot cells as fractions of the country total, their row and their column."""
     return pivot.pivot_fractions(pivot_totals(spark, data_dir))
 
 
 def pivot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, mean, exact median, variance, deviation, min and max per pivot cell."""
     return pivot.pivot_stats(_combined(spark, data_dir))
 
 
 # Approximate and learned -------------------------------------------------------------
 
 def approx_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct facilities per country, indicator, year and provenance."""
     return approx.approx_site_counts(_combined(spark, data_dir))
 
 
 def approx_concordance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles 1, 5 and 9 of facility similarity per indicator and year."""
     return approx.approx_concordance_quantiles(_combined(spark, data_dir))
 
 
