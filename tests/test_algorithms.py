@@ -150,3 +150,34 @@ def test_exact_median_matches_brute_force(spark):
         if v is not None:
             by[g].append(v)
     assert got == {g: median(vs) for g, vs in by.items()}
+
+
+def test_approximations_on_the_fact_table_meet_their_error_bounds(spark, sf001):
+    from alignkit.functions.columns import similarity
+    from alignkit.plans import views
+    facts = views._combined(spark, sf001).cache()
+    try:
+        key = ["ou", "indicator", "period", "reported_by"]
+        exact = {tuple(r[:4]): r.n for r in facts.groupBy(*key).agg(
+            F.count_distinct("facility_uid").alias("n")).collect()}
+        got = {tuple(r[:4]): r.n_sites_approx for r in approx.approx_site_counts(facts).collect()}
+        assert set(got) == set(exact)
+        errors = [abs(got[k] - e) for k, e in exact.items()]
+        assert all(err <= 0.15 * e + 1 for err, e in zip(errors, exact.values()))
+        within = sum(err <= 0.05 * e + 1 for err, e in zip(errors, exact.values()))
+        assert within >= 0.95 * len(exact)
+        values = defaultdict(list)
+        for r in (facts.filter(F.col("reported_by") == "Both")
+                  .select("indicator", "period", similarity("moh", "pepfar").alias("s"))
+                  .collect()):
+            values[(r.indicator, r.period)].append(r.s)
+        for q in approx.approx_concordance_quantiles(facts).collect():
+            s = sorted(values[(q.indicator, q.period)])
+            n = len(s)
+            assert q.n == n
+            for p, v in ((0.1, q.q10), (0.5, q.q50), (0.9, q.q90)):
+                ranks = [i + 1 for i, x in enumerate(s) if x == v]
+                lo, hi = p * n - 0.01 * n - 1, p * n + 0.01 * n + 1
+                assert any(lo <= rk <= hi for rk in ranks)
+    finally:
+        facts.unpersist()
