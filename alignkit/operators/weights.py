@@ -44,10 +44,13 @@ def group_totals(rows: DataFrame) -> DataFrame:
     """
     fine = (rows.filter(F.col("reported_by") == "Both")
             .groupBy(*FINEST_KEYS).agg(F.sum("pepfar").alias("_total")))
-    return fine.select(
-        *[F.col(k).alias(f"_t_{k}") for k in FINEST_KEYS],
+    totals = fine.select(
+        *FINEST_KEYS,
         *[F.sum("_total").over(Window.partitionBy(*keys, "indicator", "period"))
           .alias(f"_{level}_total") for level, keys in LEVEL_KEYS.items()])
+    # Renaming after the windows lets filters on the keys move below the windows.
+    return totals.select(*[F.col(k).alias(f"_t_{k}") for k in FINEST_KEYS],
+                         *[f"_{level}_total" for level in LEVEL_KEYS])
 
 
 def add_weights(rows: DataFrame) -> DataFrame:
@@ -58,7 +61,12 @@ def add_weights(rows: DataFrame) -> DataFrame:
     """
     both = F.col("reported_by") == "Both"
     t = group_totals(rows)
-    cond = [rows[k].eqNullSafe(t[f"_t_{k}"]) for k in FINEST_KEYS]
+    # Country, indicator and year are never NULL on fact rows: plain equality lets
+    # Catalyst carry filters on them into the totals branch.  The other keys may be
+    # NULL (a NULL EMR flag is its own group) and match NULL to NULL.
+    plain = ("ou_uid", "indicator", "period")
+    cond = [rows[k] == t[f"_t_{k}"] if k in plain else rows[k].eqNullSafe(t[f"_t_{k}"])
+            for k in FINEST_KEYS]
     sim = F.when(both, similarity("moh", "pepfar"))
     out = [F.col(c) for c in rows.columns] + [sim.alias("similarity")]
     for level in LEVEL_KEYS:
