@@ -136,3 +136,25 @@ def test_country_selection_does_not_change_a_countrys_rows(spark, odd):
     by_name = combine.combined_data(
         inputs, combine.country_units_named(inputs.org_units, expected["ou"].iloc[0]))
     assert by_name.count() == int((expected["ou"] == expected["ou"].iloc[0]).sum())
+
+
+def test_ancestor_depths_and_ingestion_laws(spark, sf001):
+    from alignkit.operators import combine, ingest
+    from alignkit.sources.tables import Inputs
+    inputs = Inputs(spark, sf001)
+    anc = views.org_unit_ancestors(spark, sf001)
+    counts = anc.groupBy("uid").agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("d"))
+    levels = (inputs.facilities.select(F.col("facility_uid").alias("uid"), "level")
+              .unionByName(inputs.org_units.select("uid", "level")))
+    joined = counts.join(levels, "uid")
+    assert joined.filter((F.col("n") != F.col("level") - 1)
+                         | (F.col("d") != F.col("level") - 1)).count() == 0
+    status = ingest.current_with_status(inputs.indicator_values, inputs.facilities,
+                                        inputs.data_elements)
+    key = ingest.VALUE_KEY
+    clean_keys = combine.clean_values(inputs).select(*key)
+    bad_keys = status.filter(F.col("reason").isNotNull()).select(*key)
+    raw_keys = inputs.indicator_values.select(*key).distinct()
+    assert clean_keys.join(bad_keys, key).count() == 0
+    assert clean_keys.unionByName(bad_keys).exceptAll(raw_keys).count() == 0
+    assert clean_keys.count() + bad_keys.count() == raw_keys.count()
