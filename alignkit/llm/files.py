@@ -42,5 +42,5 @@ def new_file(uri: str):
     """A binary stream to a new file, its folder made where needed."""
     system, path = filesystem(uri)
     system.create_dir(os.path.dirname(path), recursive=True)
-    with system.open_output_stream(path) as out:
+    with system.open_output_stream(path, compression=None) as out:
         yield out

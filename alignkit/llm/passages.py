@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from alignkit.llm.files import written
 
 WORDS = 5
-WINDOW = 16
-AROUND = WINDOW + WORDS  # words kept on either side of a seed for the alignment
+WINDOW = 10
+REACH = WINDOW + WORDS  # an unedited passage begins and ends this near to a seed
+AROUND = 2 * REACH  # words kept on either side of a seed for the alignment
 PART_SEEDS = 2_000_000
 MATCH_GAIN = 10.0
 WORD_COST = 0.125  # per word between two matches, in each text
-WIDEST_GAP = 2 * AROUND
+WIDEST_GAP = 2 * REACH
 
 PLACE = ["doc_id", "word", "from", "to"]  # a seed's first word; the bytes around it
 EARLIER = [f"source_{c}" for c in PLACE]
@@ -184,14 +185,14 @@ def _chained(least_words: int):
         """`rows` holds whole groups of one pair of documents, in order of the first's words."""
         cuts = np.flatnonzero(np.any(rows[1:, [0, 4]] != rows[:-1, [0, 4]], axis=1)) + 1
         starts, stops = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(rows)]])
-        reach = rows[stops - 1, 1] - rows[starts, 1] + WORDS + 2 * AROUND
+        reach = rows[stops - 1, 1] - rows[starts, 1] + WORDS + 2 * REACH
         found = []
         for start, stop in zip(starts[reach >= least_words].tolist(), stops[reach >= least_words].tolist(), strict=True):
             own = rows[start:stop]
             for chain in chains(own[:, 1], own[:, 5]):
                 a, z = own[chain[0]], own[chain[-1]]
                 span, source_span = z[1] - a[1] + WORDS, z[5] - a[5] + WORDS
-                if max(span, source_span) + 2 * (AROUND - 1) >= least_words:
+                if max(span, source_span) + 2 * REACH >= least_words:
                     found.append((a[0], a[1], span, a[2], z[3], a[4], a[5], source_span, a[6], z[7]))
         table = np.array(found, np.int64).reshape(-1, len(result))
         return pa.RecordBatch.from_arrays([pa.array(table[:, i]) for i in range(len(result))], result)
@@ -224,14 +225,25 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - row.bit_count()
 
 
+def equal_ahead(a: list[bytes], b: list[bytes]) -> int:
+    """How many words a passage goes on: past single edits, up to where equal words no
+    longer outweigh them."""
+    best = score = length = 0
+    for i, (x, y) in enumerate(zip(a, b, strict=False), 1):
+        score += 1 if x == y else -3
+        if score > best:
+            best, length = score, i
+        elif score < best - 6:
+            break
+    return length
+
+
 def align(a: list[bytes], b: list[bytes], at: tuple[int, int], spans: tuple[int, int]) -> tuple[int, int, int, int, float]:
     """Where a passage begins in a and b, its words in each, and how alike they are.  `at` and
-    `spans` give the chain; it is extended at both ends as long as the words are equal."""
+    `spans` give the chain, which is extended at both ends."""
     (i, j), (m, n) = at, (at[0] + spans[0], at[1] + spans[1])
-    while i > 0 and j > 0 and a[i - 1] == b[j - 1]:
-        i, j = i - 1, j - 1
-    while m < len(a) and n < len(b) and a[m] == b[n]:
-        m, n = m + 1, n + 1
+    before, after = equal_ahead(a[:i][::-1], b[:j][::-1]), equal_ahead(a[m:], b[n:])
+    i, j, m, n = i - before, j - before, m + after, n + after
     return i, j, m - i, n - j, common_words(a[i:m], b[j:n]) / max(m - i, n - j, 1)
 
 

@@ -148,7 +148,7 @@ def read_runs(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (x.as_py() for batch in batches for x in batch.column(0)):
             system, path = filesystem(name)
-            with system.open_input_stream(path) as stream:
+            with system.open_input_stream(path, compression=None) as stream:
                 run = [parse(content) | {"archive": name, "offset": offset, "length": length}
                        for offset, length, content in members(stream)]
             run.sort(key=capture_order)
