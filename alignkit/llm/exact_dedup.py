@@ -14,11 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Every run of white space but the single blank, which stays as it is.
+UNEVEN_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
 def normalised(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN_SPACE, " ")
 
 
 def content_hash(text: Column) -> Column:
