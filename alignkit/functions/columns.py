@@ -102,8 +102,9 @@ def fixed_decimals_text(c: str | Column, digits: int) -> Column:
 
 
 def thousands_text(c: str | Column) -> Column:
-    """Whole number with comma thousands separators (``12,345``); NULL stays NULL."""
-    return F.format_number(col(c), 0)
+    """Whole number, halves away from zero, with comma thousands separators (``12,345``);
+    NULL stays NULL."""
+    return F.format_number(F.round(col(c).cast("decimal(38,10)"), 0), 0)
 
 
 def micros(c: str | Column) -> Column:

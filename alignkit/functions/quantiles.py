@@ -34,7 +34,9 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value: str,
                            F.col("_mid")[0].alias("_lo"), F.col("_mid")[1].alias("_hi"))
     # Distinct values with counts, then only the window and a count below it.
     counted = rows.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    joined = counted.join(bounds, list(group_cols))
+    # A group's key may hold NULL, which equals NULL inside a struct.
+    bounds = bounds.select(F.struct(*group_cols).alias("_g"), "_n", "_lo", "_hi")
+    joined = counted.join(bounds, F.struct(*group_cols) == F.col("_g"))
     below = F.sum(F.when(F.col("_x") < F.col("_lo"), F.col("_c")).otherwise(F.lit(0)))
     window = F.sort_array(F.collect_list(
         F.when((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")),

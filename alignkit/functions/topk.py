@@ -4,9 +4,8 @@ A window partitioned by the group alone would send a hot group (say one country
 holding a third of the rows) to a single task.  Rows are first ranked inside
 salted sub-groups (group + hash bucket of a row id), which spreads a hot group
 over many tasks; only the best ``k`` rows of each sub-group survive, and the final
-ranking runs on those candidates.  For ``row_number`` and for ``rank`` (ties share
-a rank) the candidates contain every row whose rank in the whole group is <= k,
-and their rank among the candidates equals their rank in the whole group.
+ranking runs on those candidates: they contain every row among the ``k`` best of the
+whole group, and their rank among the candidates equals their rank in the whole group.
 """
 
 from __future__ import annotations
@@ -19,21 +18,17 @@ from pyspark.sql.window import Window
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                    k: int, salt_col: str, buckets: int = 64, rank_col: str = "rank",
-                    ties: bool = False) -> DataFrame:
+                    k: int, salt_col: str, buckets: int = 64, rank_col: str = "rank") -> DataFrame:
     """Rows with rank <= k within each group; adds ``rank_col`` (int).
 
-    ``order`` is the ranking order; with ``ties=False`` it must be total (add
-    tie-breakers) and ranks are row numbers, with ``ties=True`` equal rows share
-    a rank as with ``rank()``.
+    ``order`` must be total (add tie-breakers): ranks are row numbers.
     """
-    ranker = F.rank if ties else F.row_number
     salt = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(buckets))
     local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     candidates = (df.withColumn("_salt", salt)
-                  .withColumn("_local", ranker().over(local))
+                  .withColumn("_local", F.row_number().over(local))
                   .filter(F.col("_local") <= k)
                   .drop("_salt", "_local"))
     final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (candidates.withColumn(rank_col, ranker().over(final).cast("int"))
+    return (candidates.withColumn(rank_col, F.row_number().over(final).cast("int"))
             .filter(F.col(rank_col) <= k))

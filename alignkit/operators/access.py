@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alignkit.operators.hierarchy import unit_levels
+from alignkit.operators.hierarchy import GLOBAL_LEVEL
 
 # Credential ids that open the reconciliation views: the global-user group, the
 # ministry-read group and the superuser role of the user directory these tables
@@ -19,16 +19,14 @@ SUPERUSER_ROLE = "Nlhejn6epaj"
 
 
 def country_grants(countries: DataFrame, org_units: DataFrame) -> DataFrame:
-    """Which org unit grants which country: the country itself, and the global root
-    (the level-1 ancestor of every country).  Fixed size: two rows per country."""
-    levels = unit_levels(org_units).select("unit_uid", "global_uid")
+    """Which org unit grants which country: the country itself, and the global root,
+    which grants every participating country.  Fixed size: two rows per country."""
+    roots = [r["uid"] for r in org_units.filter(F.col("level") == GLOBAL_LEVEL).select("uid").collect()]
     c = countries.select("ou_uid", "ou_name")
     own = c.select(F.col("ou_uid").alias("grant_uid"), "ou_uid", "ou_name",
                    F.lit(False).alias("via_global"))
-    root = (c.join(F.broadcast(levels), c.ou_uid == levels.unit_uid)
-            .filter(F.col("global_uid").isNotNull())
-            .select(F.col("global_uid").alias("grant_uid"), "ou_uid", "ou_name",
-                    F.lit(True).alias("via_global")))
+    root = c.select(F.explode(F.array(*map(F.lit, roots)).cast("array<string>")).alias("grant_uid"),
+                    "ou_uid", "ou_name", F.lit(True).alias("via_global"))
     return own.unionByName(root)
 
 

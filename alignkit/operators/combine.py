@@ -23,6 +23,10 @@ from alignkit.operators import adorn, hierarchy, ingest, weights
 from alignkit.sources.tables import Inputs
 
 COMBINED_COLUMNS = schemas.column_names(schemas.COMBINED)
+# What a view gets that needs neither weights nor EMR flags nor site attributes.
+SITE_FACT_COLUMNS = ["ou", "ou_uid", "snu1", "snu1_uid", "snu2", "snu2_uid", "snu3", "snu3_uid",
+                     "facility", "facility_uid", "indicator", "period", "moh", "pepfar",
+                     "reported_by", "absolute_difference"]
 
 
 Countries = Sequence[str] | DataFrame | None
@@ -59,7 +63,7 @@ def clean_values(inputs: Inputs, countries: Countries = None,
     values = inputs.indicator_values
     if countries is not None:
         values = values_of_countries(values, hierarchy_rows(inputs, countries))
-    return ingest.clean_values(values, inputs.facilities, inputs.data_elements, None, as_of)
+    return ingest.clean_values(values, inputs.facilities, inputs.data_elements, as_of)
 
 
 def weighted_rows(facts: DataFrame, sites: DataFrame, emr: DataFrame) -> DataFrame:
@@ -77,12 +81,20 @@ def facility_sites(flat: DataFrame, attributes: DataFrame) -> DataFrame:
     return flat.join(attributes, "facility_uid", "left")
 
 
-def combine(weighted: DataFrame) -> DataFrame:
+def combine(rows: DataFrame, columns: Sequence[str] = COMBINED_COLUMNS) -> DataFrame:
     both_present = F.col("moh").isNotNull() & F.col("pepfar").isNotNull()
-    return (weighted
+    return (rows
             .withColumn("absolute_difference",
                         F.when(both_present, F.abs(F.col("pepfar") - F.col("moh"))))
-            .select(*COMBINED_COLUMNS))
+            .select(*columns))
+
+
+def site_facts(inputs: Inputs) -> DataFrame:
+    """The fact table without weights, EMR flags and site attributes: Spark can't leave
+    out their joins by itself, so views that don't show them start from here."""
+    facts = adorn.adorn_indicator_data(clean_values(inputs))
+    return combine(facts.drop("ou_uid").join(hierarchy_rows(inputs), "facility_uid"),
+                   SITE_FACT_COLUMNS)
 
 
 def combined_data(inputs: Inputs, countries: Countries = None,

@@ -46,9 +46,13 @@ def concordance_by_emr(combined: DataFrame) -> DataFrame:
 
 
 def concordance_rollup(combined: DataFrame) -> DataFrame:
-    """District, province, country and all-country concordance in one aggregation
-    (grouping sets): sum(pepfar * s) / sum(pepfar) per group."""
-    rows = _both(combined).withColumn("_ps", F.col("pepfar") * similarity("moh", "pepfar"))
+    """District, province, country and all-country concordance in one result:
+    sum(pepfar * s) / sum(pepfar) per group.  The facts are summed per district first,
+    and the larger groups are built from those sums."""
+    rows = (_both(combined).withColumn("_ps", F.col("pepfar") * similarity("moh", "pepfar"))
+            .groupBy("ou_uid", "snu1_uid", "snu2_uid", "indicator", "period")
+            .agg(F.count(F.lit(1)).alias("_rows"), F.sum("pepfar").alias("pepfar"),
+                 F.sum("moh").alias("moh"), F.sum("_ps").alias("_ps")))
     sets = [["ou_uid", "snu1_uid", "snu2_uid", "indicator", "period"],
             ["ou_uid", "snu1_uid", "indicator", "period"],
             ["ou_uid", "indicator", "period"],
@@ -56,7 +60,7 @@ def concordance_rollup(combined: DataFrame) -> DataFrame:
     g = rows.groupingSets(sets, "ou_uid", "snu1_uid", "snu2_uid", "indicator", "period").agg(
         (F.grouping("ou_uid") * 4 + F.grouping("snu1_uid") * 2 + F.grouping("snu2_uid"))
         .alias("_gid"),
-        F.count(F.lit(1)).alias("both_sites"), F.sum("pepfar").alias("pepfar_total"),
+        F.sum("_rows").alias("both_sites"), F.sum("pepfar").alias("pepfar_total"),
         F.sum("moh").alias("moh_total"), F.sum("_ps").alias("_ps_total"))
     level = (F.when(F.col("_gid") == 0, "snu2").when(F.col("_gid") == 1, "snu1")
              .when(F.col("_gid") == 3, "ou").otherwise("all"))

@@ -17,8 +17,6 @@ GLOBAL_LEVEL = 1
 FLAT_LEVELS = {COUNTRY_LEVEL: "ou", SNU1_LEVEL: "snu1", SNU2_LEVEL: "snu2", SNU3_LEVEL: "snu3"}
 # Ancestors kept per org unit: the root and the levels shown as columns.
 UNIT_LEVELS = {GLOBAL_LEVEL: "global", **FLAT_LEVELS}
-# Deepest org-unit level; a unit reaches the country level in at most this many hops.
-MAX_UNIT_LEVEL = 6
 
 HIERARCHY_COLUMNS = ["facility_uid", "facility", "facility_level", "ou", "ou_uid", "snu1",
                      "snu1_uid", "snu2", "snu2_uid", "snu3", "snu3_uid"]
@@ -27,11 +25,11 @@ HIERARCHY_COLUMNS = ["facility_uid", "facility", "facility_level", "ou", "ou_uid
 def unit_levels(org_units: DataFrame) -> DataFrame:
     """Per org unit: its ancestor-or-self at level 1 and levels 3..6 (uid and name).
 
-    Built by a fixed number of parent hops on the small org-unit table, written as
-    one SQL statement so the chain is analysed once.  Every hop joins the same
-    broadcast side, so Spark broadcasts the table once and reuses it.
+    Built by as many parent hops on the small org-unit table as its deepest level
+    needs, written as one SQL statement so the chain is analysed once.  Every hop joins
+    the same broadcast side, so Spark broadcasts the table once and reuses it.
     """
-    hops = MAX_UNIT_LEVEL - 1
+    hops = max(1, (org_units.agg(F.max("level")).first()[0] or 1) - 1)
     joins = "\n".join(
         f"LEFT JOIN {{units}} a{i} ON a{i}.uid = a{i - 1}.parent_uid" for i in range(1, hops + 1))
     picks = []
@@ -58,13 +56,12 @@ def flatten_org_hierarchy(facilities: DataFrame, org_units: DataFrame) -> DataFr
             .select(*HIERARCHY_COLUMNS))
 
 
-def org_unit_ancestors(org_units: DataFrame, facilities: DataFrame,
-                       max_depth: int = 64) -> DataFrame:
+def org_unit_ancestors(org_units: DataFrame, facilities: DataFrame) -> DataFrame:
     """Every unit and facility paired with each proper ancestor and the distance.
 
     The closure of the small org-unit tree is computed by repeated joins until no
-    new pair appears (each round is one small job; ``max_depth`` guards against a
-    cyclic tree).  Facilities then take their parent at depth 1 and the parent's
+    new pair appears (each round is one small job).  Units that are their own ancestors
+    are an error.  Facilities then take their parent at depth 1 and the parent's
     ancestors one step further, through one broadcast join.
     """
     units = org_units.select("uid", "parent_uid", "level")
@@ -74,17 +71,17 @@ def org_unit_ancestors(org_units: DataFrame, facilities: DataFrame,
                      F.col("a_level").alias("ancestor_level")))
     closure = edges.withColumn("depth", F.lit(1))
     frontier = closure
-    for _ in range(max_depth):
+    while True:
         step = (frontier.alias("f")
                 .join(F.broadcast(edges).alias("e"), F.col("f.ancestor_uid") == F.col("e.uid"))
                 .select(F.col("f.uid"), F.col("e.ancestor_uid"), F.col("e.ancestor_level"),
                         (F.col("f.depth") + 1).alias("depth")))
         if step.isEmpty():
             break
+        if not step.filter("uid = ancestor_uid").isEmpty():
+            raise ValueError("the org-unit tree has a cycle")
         closure = closure.unionByName(step)
         frontier = step
-    else:
-        raise ValueError("org-unit tree deeper than max_depth or cyclic")
     unit_rows = closure
     # Facilities: parent (depth 1) plus the parent's own ancestors.
     fac = facilities.select(F.col("facility_uid").alias("uid"), "parent_uid")

@@ -11,12 +11,10 @@ reason, even when an earlier revision was valid.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alignkit.functions.columns import in_list
 from alignkit.sources.dims import FIRST_FISCAL_YEAR, current_year
 
 VALUE_KEY = ["facility_uid", "de_uid", "coc_uid", "period"]
@@ -67,43 +65,35 @@ def with_validation(current: DataFrame, facilities: DataFrame, data_elements: Da
 
 
 def current_with_status(values: DataFrame, facilities: DataFrame, data_elements: DataFrame,
-                        countries: Sequence[str] | None = None,
                         as_of: dt.date | None = None) -> DataFrame:
-    """Current row of every key with its validation outcome.
-
-    ``countries`` restricts to facts of those country uids; the filter is applied
-    before the aggregation and reaches the Parquet scan.
-    """
-    if countries is not None:
-        values = values.filter(in_list("ou_uid", countries))
+    """Current row of every key with its validation outcome.  ``values`` must hold all
+    revisions of a key: revisions may name different countries, so a selection of
+    countries goes by the facility (``combine.values_of_countries``)."""
     return with_validation(current_revisions(values), facilities, data_elements, as_of)
 
 
 def clean_values(values: DataFrame, facilities: DataFrame, data_elements: DataFrame,
-                 countries: Sequence[str] | None = None,
                  as_of: dt.date | None = None) -> DataFrame:
     """The clean value table: current, valid rows only."""
-    status = current_with_status(values, facilities, data_elements, countries, as_of)
+    status = current_with_status(values, facilities, data_elements, as_of)
     return status.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def quarantined_values(values: DataFrame, facilities: DataFrame, data_elements: DataFrame,
-                       countries: Sequence[str] | None = None,
                        as_of: dt.date | None = None) -> DataFrame:
     """Keys whose current row fails validation, with the first failing reason."""
-    status = current_with_status(values, facilities, data_elements, countries, as_of)
+    status = current_with_status(values, facilities, data_elements, as_of)
     return status.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def status_table(values: DataFrame, facilities: DataFrame, data_elements: DataFrame,
-                 countries: Sequence[str] | None = None,
                  as_of: dt.date | None = None) -> DataFrame:
     """Clean and quarantined rows in one frame with ``status`` 'clean'/'quarantine'.
 
     Writing this frame partitioned by ``status`` produces both tables in one pass
     over the raw values.
     """
-    status = current_with_status(values, facilities, data_elements, countries, as_of)
+    status = current_with_status(values, facilities, data_elements, as_of)
     return status.select(
         *VALUE_KEY, "indicator", "source", "value", "last_updated", "ou_uid", "reason",
         F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("status"))

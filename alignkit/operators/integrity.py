@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alignkit.functions.components import connected_components
 from alignkit.functions.columns import is_late, slash_path
 from alignkit.operators.adorn import clean_site_attributes
-from alignkit.session import shared_dir
 
 NULLS_MESSAGE = "Congratulations! You do not have any nulls."
 DUPLICATES_MESSAGE = "Congratulations! You do not have any duplicates."
@@ -180,19 +180,13 @@ def data_last_updated(clean: DataFrame) -> DataFrame:
             .select("ou_uid", "first_updated", "last_updated", "n_values", "n_facilities"))
 
 
-def duplicate_id_clusters(attributes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def duplicate_id_clusters(attributes: DataFrame) -> DataFrame:
     """Clusters of facilities that share a ministry id or exact coordinates.
 
-    Facilities and link keys (an id, or a coordinate pair other than (0, 0)) form a
-    bipartite graph; connected components are found by alternating minimum-label
-    propagation: each key takes the smallest label of its facilities, each facility
-    the smallest label of its keys.  No pairs are ever listed, so a key shared by a
-    huge number of facilities costs one aggregation, not a quadratic join.  Each
-    round is checkpointed to the shared checkpoint folder, which keeps the lineage
-    short and survives lost executors.  The rounds needed grow with the diameter
-    of the largest component.
+    Each key (an id, or a coordinate pair other than (0, 0)) links its facilities to the
+    smallest of them.  No pairs are ever listed, so a key shared by a huge number of
+    facilities costs one link each.
     """
-    shared_dir(attributes.sparkSession)   # checkpoints go to the shared folder
     attrs = clean_site_attributes(attributes)
     id_keys = attrs.filter(F.col("moh_id").isNotNull()).select(
         "facility_uid", F.concat(F.lit("id:"), F.col("moh_id")).alias("key"))
@@ -204,23 +198,10 @@ def duplicate_id_clusters(attributes: DataFrame, max_rounds: int = 100) -> DataF
         F.concat(F.lit("xy:"), (F.col("longitude") + F.lit(0.0)).cast("string"), F.lit(","),
                  (F.col("latitude") + F.lit(0.0)).cast("string")).alias("key"))
     edges = id_keys.unionByName(coord_keys)
-    # Keys carried by one facility link nothing.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    edges = edges.join(shared.select("key"), "key", "left_semi").checkpoint()
-    labels = edges.select("facility_uid").distinct().withColumn("label", F.col("facility_uid"))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "facility_uid")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        new_labels = (edges.join(key_label, "key")
-                      .groupBy("facility_uid").agg(F.min("klabel").alias("label"))
-                      .checkpoint())
-        changed = (new_labels.alias("n").join(labels.alias("o"), "facility_uid")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("cluster labels did not settle within max_rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("facility_uid", F.col("label").alias("cluster_id"), "cluster_size"))
+    first = edges.groupBy("key").agg(F.min("facility_uid").alias("first"))
+    links = edges.join(first, "key").filter("facility_uid != first")
+    clusters = connected_components(links, "facility_uid", "first")
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (clusters.join(sizes, "component")
+            .select(F.col("node").alias("facility_uid"), F.col("component").alias("cluster_id"),
+                    "cluster_size"))

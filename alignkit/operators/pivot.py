@@ -32,13 +32,15 @@ def pivot_sum(combined: DataFrame, years: Sequence[int] = PIVOT_YEARS,
 
 
 def pivot_totals(combined: DataFrame, measure: str = "ou_concordance") -> DataFrame:
-    """Long form with cell, row, column and grand totals per country."""
-    g = combined.groupingSets(
+    """Long form with cell, row, column and grand totals per country.  The facts are
+    summed per cell first, so the totals are built from few rows."""
+    cells = combined.groupBy("ou", "indicator", "period").agg(
+        F.sum(measure).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    g = cells.groupingSets(
         [["ou", "indicator", "period"], ["ou", "indicator"], ["ou", "period"], ["ou"]],
         "ou", "indicator", "period").agg(
         (F.grouping("indicator") * 2 + F.grouping("period")).alias("_gid"),
-        F.coalesce(F.sum(measure), F.lit(0.0)).alias("value"),
-        F.count(F.lit(1)).alias("n_rows"))
+        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("value"), F.sum("_rows").alias("n_rows"))
     kind = (F.when(F.col("_gid") == 0, "cell").when(F.col("_gid") == 1, "row")
             .when(F.col("_gid") == 2, "column").otherwise("grand"))
     return g.select("ou", kind.alias("total_kind"), "indicator", "period", "value", "n_rows")

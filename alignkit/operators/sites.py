@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from alignkit.functions.columns import (as_int_list, fixed_decimals_text, hierarchy_path,
                                         in_list, similarity, whole_number_text)
@@ -83,12 +84,13 @@ def site_table(combined: DataFrame, indicators: Sequence[str] | None = None,
                     F.abs(F.col("pepfar") - F.col("moh")).alias("difference")))
 
 
-def site_top_page(sites: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """Per country, the ``k`` rows with the largest difference (ties by facility,
-    indicator, year), ranked 1..k."""
+def site_top_page(sites: DataFrame, k: int = PAGE_SIZE, page: int = 1) -> DataFrame:
+    """Per country, page ``page`` of ``k`` rows in order of falling difference (ties by
+    facility, indicator, year), with their ranks."""
     order = [F.desc_nulls_last("difference"), F.asc("facility_uid"), F.asc("indicator"),
              F.asc("period")]
-    top = top_k_per_group(sites, ["ou"], order, k, salt_col="facility_uid")
+    top = top_k_per_group(sites, ["ou"], order, k * page, salt_col="facility_uid")
+    top = top.filter(F.col("rank") > k * (page - 1))
     return top.select("ou", "rank", "facility_uid", "facility_path", "indicator", "period",
                       "moh", "pepfar", "difference")
 
@@ -126,14 +128,24 @@ def pepfar_only_sites(combined: DataFrame) -> DataFrame:
 
 def facility_discordance_rank(combined: DataFrame, k: int = 10) -> DataFrame:
     """Per country, indicator and year: facilities with the largest absolute
-    difference (rank with ties, rank <= k) and their share of the group's total."""
+    difference (rank with ties, rank <= k) and their share of the group's total.
+
+    Ties all keep their rank, so a group may return any number of rows.  Only its ``k``
+    largest distinct differences, with their row counts, are ranked in one place.
+    """
     key = ["ou", "indicator", "period"]
     both = combined.filter(F.col("reported_by") == "Both").select(
         *key, "facility_uid", "absolute_difference")
     totals = both.groupBy(*key).agg(F.sum("absolute_difference").alias("_group_diff"))
-    top = top_k_per_group(both, key, [F.desc_nulls_last("absolute_difference")], k,
-                          salt_col="facility_uid", ties=True)
-    return (top.join(F.broadcast(totals), key, "left")
+    sizes = both.groupBy(*key, "absolute_difference").agg(F.count(F.lit(1)).alias("_rows"))
+    best = top_k_per_group(sizes, key, [F.desc("absolute_difference")], k,
+                           salt_col="absolute_difference", rank_col="_place")
+    larger = Window.partitionBy(*key).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (best.withColumn("rank", (F.coalesce(F.sum("_rows").over(larger), F.lit(0)) + 1).cast("int"))
+             .filter(F.col("rank") <= k).select(*key, "absolute_difference", "rank"))
+    # Ranks and totals are bounded by countries x indicators x years (x k).
+    return (both.join(F.broadcast(ranks), [*key, "absolute_difference"])
+            .join(F.broadcast(totals), key, "left")
             .select(*key, "facility_uid", "absolute_difference", "rank",
                     F.try_divide(F.col("absolute_difference"), F.col("_group_diff")).alias("share")))
 

@@ -60,11 +60,13 @@ def add_weights(rows: DataFrame) -> DataFrame:
     ou_uid, snu1_uid, snu2_uid and emr_present.
     """
     both = F.col("reported_by") == "Both"
-    t = group_totals(rows)
     # Country, indicator and year are never NULL on fact rows: plain equality lets
-    # Catalyst carry filters on them into the totals branch.  The other keys may be
-    # NULL (a NULL EMR flag is its own group) and match NULL to NULL.
+    # Catalyst carry filters on them into the totals branch.  Saying so before the rows
+    # are used twice keeps both uses alike, so the facts are built once and reused.  The
+    # other keys may be NULL (a NULL EMR flag is its own group) and match NULL to NULL.
     plain = ("ou_uid", "indicator", "period")
+    rows = rows.filter(" AND ".join(f"{k} IS NOT NULL" for k in plain))
+    t = group_totals(rows)
     cond = [rows[k] == t[f"_t_{k}"] if k in plain else rows[k].eqNullSafe(t[f"_t_{k}"])
             for k in FINEST_KEYS]
     sim = F.when(both, similarity("moh", "pepfar"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignkit import schemas
+from alignkit.sources.tables import is_missing
 
 COMMITS = "batch_id string, attempt string, seq bigint, kind string"
 
@@ -44,7 +45,9 @@ class ChangeLog:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(schemas.struct(COMMITS)).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], schemas.struct(COMMITS))
 
     def is_committed(self, batch_id: str) -> bool:
@@ -77,7 +80,9 @@ class ChangeLog:
         schema = schemas.struct(self.ddl + ", batch_id string, attempt string")
         try:
             data = self.spark.read.schema(schema).parquet(self.data_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             data = self.spark.createDataFrame([], schema)
         # The commit table has one row per batch: a bounded broadcast.
         return (data.join(F.broadcast(commits.select("batch_id", "attempt", "seq")),

@@ -86,7 +86,8 @@ def resolve_values_of(log: ChangeLog, inputs: Inputs, groups: DataFrame) -> Data
     cols = [c for c in schemas.column_names(VALUE_LOG) if c not in ingest.VALUE_KEY]
     latest = F.max(F.struct("last_updated", "value", *[c for c in cols
                                                         if c not in ("last_updated", "value")]))
-    entries = rows_of_groups(log.entries(), inputs, groups)
+    years = [r["period"] for r in groups.select("period").distinct().collect()]  # a few
+    entries = rows_of_groups(log.entries().filter(F.col("period").isin(years)), inputs, groups)
     return (entries.groupBy(*ingest.VALUE_KEY).agg(latest.alias("r"))
             .select(*ingest.VALUE_KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
             .filter(F.col("reason").isNull())
@@ -191,14 +192,16 @@ def rows_of_groups(rows: DataFrame, inputs: Inputs, groups: DataFrame) -> DataFr
     return kept.select(*rows.columns)
 
 
-def refresh_groups(log: ChangeLog, inputs: Inputs, batch: DataFrame, batch_id: str) -> bool:
-    """Recompute every (country, indicator, year) group touched by ``batch`` from all
-    raw rows and append it; weights are group-wide, so whole groups are rebuilt."""
+def refresh_groups(log: ChangeLog, values: ChangeLog, inputs: Inputs, batch: DataFrame,
+                   batch_id: str) -> bool:
+    """Merge ``batch`` into the clean values, then recompute every (country, indicator,
+    year) group that it touches and append it; weights are group-wide, so whole groups
+    are rebuilt.  Only the touched years of the clean values are read."""
+    merge_values(values, batch, inputs, batch_id)
     if log.is_committed(batch_id):
         return False
     groups = touched_groups(batch, inputs)
-    raw = rows_of_groups(inputs.indicator_values, inputs, groups)
-    facts = combine.combined_data(inputs.with_table("indicator_values", raw))
+    facts = combine.combined_data(inputs, clean=resolve_values_of(values, inputs, groups))
     return log.append(_fact_entries(facts, groups), batch_id)
 
 
@@ -209,11 +212,14 @@ def refresh_combined_incremental(spark: SparkSession, data_dir: str,
     from ``cutoff`` on are recomputed and replaced (the step is committed, so a
     rerun resumes or is a no-op)."""
     inputs = Inputs(spark, data_dir)
-    log = ChangeLog(spark, log_dir or new_output_dir(spark, "facts"), FACT_LOG)
+    log_dir = log_dir or new_output_dir(spark, "facts")
+    log, values = ChangeLog(spark, log_dir, FACT_LOG), value_log(spark, f"{log_dir}/values")
     older, newer = split_at(inputs.indicator_values, cutoff)
+    if not values.is_committed("base"):
+        values.append(value_log_entries(older, inputs), "base", kind="snapshot")
     if not log.is_committed("base"):
-        base = combine.combined_data(inputs.with_table("indicator_values", older))
+        base = combine.combined_data(inputs, clean=resolve_values(values))
         log.append(_fact_entries(base, None), "base", kind="snapshot")
     batch_id = f"refresh-from-{cutoff.isoformat()}"
-    refresh_groups(log, inputs, newer, batch_id)
+    refresh_groups(log, values, inputs, newer, batch_id)
     return resolve_facts(log)

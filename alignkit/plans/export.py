@@ -11,15 +11,18 @@ partition.  The per-country writes are separate jobs over a bounded list
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignkit import schemas
 from alignkit.operators import combine, export, pivot
 from alignkit.session import new_output_dir
-from alignkit.sources.tables import Inputs
+from alignkit.sources.tables import Inputs, file_system, is_missing
 
 DEFAULT_RUN_TIME = dt.datetime(2027, 1, 1, 12, 0, 0)
 CSV_WRITE = {"header": "true", "nullValue": "NA", "quoteAll": "true", "escape": '"',
@@ -42,15 +45,22 @@ def _countries(staged: DataFrame) -> list[str]:
     return [r["ou"] for r in staged.select("ou").distinct().collect()]
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, where = file_system(spark, path)
+    with closing(system.create(where)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def _write_each(jobs, threads: int = 4) -> None:
     with ThreadPoolExecutor(max_workers=threads) as pool:
         for f in [pool.submit(job) for job in jobs]:
             f.result()
 
 
-def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the raw-data download (no filters)."""
-    return export.export_rows(combine.combined_data(Inputs(spark, data_dir)))
+def export_rows(spark: SparkSession, data_dir: str, indicators: Sequence[str] | None = None,
+                periods: Sequence[int] | None = None) -> DataFrame:
+    """Rows of the raw-data download, of all or of the selected indicators and years."""
+    return export.export_rows(combine.site_facts(Inputs(spark, data_dir)), indicators, periods)
 
 
 def write_raw_export(rows: DataFrame, out_dir: str,
@@ -63,8 +73,7 @@ def write_raw_export(rows: DataFrame, out_dir: str,
     staged = spark.read.schema(schemas.struct(schemas.EXPORT_ROWS)).parquet(stage)
     names = _countries(staged)
     if not names:
-        spark.createDataFrame([("No data available for export.",)], "value string") \
-            .coalesce(1).write.text(f"{out_dir}/{NO_DATA_FILE}")
+        _write_text(spark, f"{out_dir}/{NO_DATA_FILE}", "The selection holds no rows.\n")
         return spark.createDataFrame([], "ou string, file_name string, n_rows bigint")
 
     def write(ou: str):
@@ -78,16 +87,24 @@ def write_raw_export(rows: DataFrame, out_dir: str,
 
 
 def raw_export_csv(spark: SparkSession, data_dir: str,
-                   run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+                   run_time: dt.datetime = DEFAULT_RUN_TIME,
+                   indicators: Sequence[str] | None = None,
+                   periods: Sequence[int] | None = None) -> DataFrame:
     """Raw-data download of every country, one CSV per country."""
-    return write_raw_export(export_rows(spark, data_dir), new_output_dir(spark, "raw-export"),
-                            run_time)
+    return write_raw_export(export_rows(spark, data_dir, indicators, periods),
+                            new_output_dir(spark, "raw-export"), run_time)
 
 
 def read_raw_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read all raw-data CSV files of an export folder with the declared schema."""
-    return (spark.read.schema(schemas.struct(schemas.EXPORT_ROWS)).options(**CSV_READ)
-            .csv(f"{out_dir}/*_raw_data.csv"))
+    """Read all raw-data CSV files of an export folder with the declared schema; an
+    export without rows reads as an empty table."""
+    schema = schemas.struct(schemas.EXPORT_ROWS)
+    try:
+        return spark.read.schema(schema).options(**CSV_READ).csv(f"{out_dir}/*_raw_data.csv")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def export_roundtrip(spark: SparkSession, data_dir: str,
@@ -103,15 +120,24 @@ def write_pivot_export(totals: DataFrame, out_dir: str) -> DataFrame:
     file has at most indicators + 2 lines, so it is written by one task in order."""
     spark = totals.sparkSession
     stage = f"{out_dir}/_staged"
-    export.pivot_lines(totals).write.partitionBy("ou").parquet(stage)
-    staged = spark.read.parquet(stage)
+    lines = export.pivot_lines(totals)
+    lines.write.partitionBy("ou").parquet(stage)
+    staged = spark.read.schema(lines.schema).parquet(stage)
     names = _countries(staged)
     columns = [c for c in staged.columns if c not in ("ou", "line")]
 
     def write(ou: str):
-        return lambda: (staged.filter(F.col("ou") == ou).orderBy("line").select(*columns)
-                        .coalesce(1).write.option("header", "true").option("nullValue", "")
-                        .csv(f"{out_dir}/{pivot_file_name(ou)}"))
+        """Spark writes a folder; its only part file becomes the download."""
+        def run() -> None:
+            name = pivot_file_name(ou)
+            (staged.filter(F.col("ou") == ou).repartition(1).sortWithinPartitions("line")
+             .select(*columns).write.option("header", "true").option("nullValue", "")
+             .csv(f"{out_dir}/_parts/{name}"))
+            system, parts = file_system(spark, f"{out_dir}/_parts/{name}/part-*.csv")
+            _, target = file_system(spark, f"{out_dir}/{name}")
+            (part,) = system.globStatus(parts)
+            system.rename(part.getPath(), target)
+        return run
     _write_each([write(ou) for ou in names])
     return (staged.groupBy("ou").agg((F.count(F.lit(1)) + 1).alias("n_lines"))
             .select("ou", F.concat(F.col("ou"), F.lit(" _pivot_data.csv")).alias("file_name"),

@@ -22,6 +22,10 @@ def _combined(spark: SparkSession, data_dir: str, countries=None) -> DataFrame:
     return combine.combined_data(Inputs(spark, data_dir), countries)
 
 
+def _site_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combine.site_facts(Inputs(spark, data_dir))
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine.clean_values(Inputs(spark, data_dir))
 
@@ -87,7 +91,7 @@ def weight_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_data_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per participating country: fact rows, EMR rows and the no-data message."""
     inputs = Inputs(spark, data_dir)
-    facts = (combine.combined_data(inputs).groupBy("ou_uid")
+    facts = (combine.site_facts(inputs).groupBy("ou_uid")
              .agg(F.count(F.lit(1)).alias("n_fact_rows")))
     flat = hierarchy.flatten_org_hierarchy(inputs.facilities, inputs.org_units)
     emr = (adorn.emr_presence(inputs.emr_values, inputs.data_elements, inputs.periods)
@@ -175,8 +179,19 @@ def integrity_check(spark: SparkSession, data_dir: str, check: str = "integrity_
                     ou: str = "Norvanda") -> DataFrame:
     """The integrity tab: dispatch on ``check``; an unknown check gives the error
     message (the default shows that fallback)."""
-    flat, attrs = _flat_and_attrs(spark, data_dir)
-    return integrity.integrity_check(spark, check, ou, flat, attrs)
+    i = Inputs(spark, data_dir)
+    flat = hierarchy.flatten_org_hierarchy(i.facilities, i.org_units)
+    return integrity.integrity_check(spark, check, ou, flat, i.table_if_present("site_attributes"))
+
+
+def integrity_check_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity tab with its check for missing ministry ids."""
+    return integrity_check(spark, data_dir, "integrity_nulls")
+
+
+def integrity_check_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity tab with its check for shared ministry ids."""
+    return integrity_check(spark, data_dir, "integrity_duplicates")
 
 
 def duplicate_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +243,11 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.indicator_table(_summary(spark, data_dir))
 
 
-def concordance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted concordance by fiscal year per country and indicator."""
-    return summaries.concordance_trend(_summary(spark, data_dir))
+def concordance_trend(spark: SparkSession, data_dir: str, ou: str | None = None,
+                      indicators: Sequence[str] | None = None) -> DataFrame:
+    """Weighted concordance by fiscal year per country and indicator, of all or of the
+    selected ones."""
+    return summaries.concordance_trend(_summary(spark, data_dir, ou=ou, indicators=indicators))
 
 
 def trend_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,12 +288,15 @@ def scatter_labels(spark: SparkSession, data_dir: str, periods: Sequence[int] =
 def site_table(spark: SparkSession, data_dir: str, indicators: Sequence[str] | None = None,
                periods: Sequence[int] | None = None) -> DataFrame:
     """Facility rows reported by both sources, with path and difference."""
-    return sites.site_table(_combined(spark, data_dir), indicators, periods)
+    return sites.site_table(_site_facts(spark, data_dir), indicators, periods)
 
 
-def site_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First page of the site table per country: twenty largest differences."""
-    return sites.site_top_page(site_table(spark, data_dir), sites.PAGE_SIZE)
+def site_top20(spark: SparkSession, data_dir: str, indicators: Sequence[str] | None = None,
+               periods: Sequence[int] | None = None, page: int = 1) -> DataFrame:
+    """A page of the site table per country, the first by default: the twenty rows with
+    the largest differences under the filter panel's selections."""
+    rows = site_table(spark, data_dir, indicators, periods)
+    return sites.site_top_page(rows, sites.PAGE_SIZE, page)
 
 
 def site_search(spark: SparkSession, data_dir: str, q: str = "  HEALTH  centre ") -> DataFrame:
@@ -291,20 +311,22 @@ def pepfar_only_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_discordance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten facilities with the largest absolute difference per group."""
-    return sites.facility_discordance_rank(_combined(spark, data_dir))
+    return sites.facility_discordance_rank(_site_facts(spark, data_dir))
 
 
 def persistent_discordant_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities disagreeing in each of their last three 'Both' years."""
-    return sites.persistent_discordant_sites(_combined(spark, data_dir))
+    return sites.persistent_discordant_sites(_site_facts(spark, data_dir))
 
 
 # Dashboard, geography, pivots ---------------------------------------------------------
 
-def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures dashboard per country, indicator and fiscal year."""
+def dashboard(spark: SparkSession, data_dir: str, indicators: Sequence[str] | None = None,
+              periods: Sequence[int] | None = None) -> DataFrame:
+    """Measures dashboard per country, indicator and fiscal year, of all or of the
+    selected ones."""
     inputs = Inputs(spark, data_dir)
-    return dash.dashboard(combine.combined_data(inputs), inputs.import_history)
+    return dash.dashboard(combine.combined_data(inputs), inputs.import_history, indicators, periods)
 
 
 def dashboard_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,12 +351,12 @@ def concordance_by_emr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concordance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """District, province, country and all-country concordance in one result."""
-    return geo.concordance_rollup(_combined(spark, data_dir))
+    return geo.concordance_rollup(_site_facts(spark, data_dir))
 
 
 def moh_coverage_by_snu2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of donor-reporting facilities of a district the ministry reports too."""
-    return geo.moh_coverage_by_snu2(_combined(spark, data_dir))
+    return geo.moh_coverage_by_snu2(_site_facts(spark, data_dir))
 
 
 def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +374,16 @@ def pivot_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot.pivot_fractions(pivot_totals(spark, data_dir))
 
 
+def pivot_table(spark: SparkSession, data_dir: str, rows: Sequence[str] = ("snu1", "indicator"),
+                column: str = "period", values: Sequence = pivot.PIVOT_YEARS,
+                measure: str = "ou_concordance", aggregator: str = "average",
+                **options) -> DataFrame:
+    """The pivot with the user's own rows, column and aggregator; by default the mean
+    country-level concordance per province and indicator, one column per fiscal year."""
+    return pivot.pivot_table(_combined(spark, data_dir), rows, column, values, measure,
+                             aggregator, **options)
+
+
 def pivot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, exact median, variance, deviation, min and max per pivot cell."""
     return pivot.pivot_stats(_combined(spark, data_dir))
@@ -361,17 +393,17 @@ def pivot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct facilities per country, indicator, year and provenance."""
-    return approx.approx_site_counts(_combined(spark, data_dir))
+    return approx.approx_site_counts(_site_facts(spark, data_dir))
 
 
 def approx_concordance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles 1, 5 and 9 of facility similarity per indicator and year."""
-    return approx.approx_concordance_quantiles(_combined(spark, data_dir))
+    return approx.approx_concordance_quantiles(_site_facts(spark, data_dir))
 
 
 def moh_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ministry values for donor-only rows (ratio model)."""
-    return imputation.moh_value_imputation(_combined(spark, data_dir))
+    return imputation.moh_value_imputation(_site_facts(spark, data_dir))
 
 
 def emr_concordance_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs and of the main outputs.
 
-Inputs are always read with these schemas, never inferred, so a file with an extra
-or a retyped column fails loudly at read time instead of changing a result.
+Inputs are always read with these schemas, never inferred: a retyped column fails
+loudly at read time, and columns that the schema doesn't name are not read.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ table with it, and ``DataFrame.checkpoint()`` uses the same place.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -59,7 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = sc.getCheckpointDir()
     if not path:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: jobs that write tables need a folder "
                 "shared by all executors")

@@ -9,11 +9,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from alignkit import schemas
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its path doesn't exist."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of a path."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
@@ -44,6 +56,15 @@ class Inputs:
         merged[name] = df
         return Inputs(self.spark, self.data_dir, overrides=merged)
 
+    def table_if_present(self, name: str) -> DataFrame | None:
+        """The table, or None when the data folder has none of that name."""
+        try:
+            return self.table(name)
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
+
     # Named accessors keep call sites readable.
     @property
     def countries(self) -> DataFrame:

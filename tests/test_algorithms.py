@@ -8,8 +8,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from alignkit.functions.quantiles import exact_median
 from alignkit.functions.topk import top_k_per_group
-from alignkit.operators import approx, imputation, integrity
+from alignkit.operators import approx, imputation, integrity, sites
 
 
 def test_top_k_with_hot_group_matches_brute_force(spark):
@@ -22,22 +23,47 @@ def test_top_k_with_hot_group_matches_brute_force(spark):
     k = 7
     got_rn = {(r.g, r.rank): r.id for r in top_k_per_group(
         df, ["g"], [F.desc("v"), F.asc("id")], k, salt_col="id", buckets=16).collect()}
-    got_rank = sorted((r.g, r.id, r.rank) for r in top_k_per_group(
-        df, ["g"], [F.desc("v")], k, salt_col="id", buckets=16, ties=True).collect())
     by_group = defaultdict(list)
     for g, i, v in rows:
         by_group[g].append((v, i))
-    want_rn, want_rank = {}, []
+    want_rn = {}
     for g, items in by_group.items():
         ordered = sorted(items, key=lambda t: (-t[0], t[1]))
         for pos, (v, i) in enumerate(ordered[:k], start=1):
             want_rn[(g, pos)] = i
-        for v, i in items:
-            rank = 1 + sum(1 for w, _ in items if w > v)
-            if rank <= k:
-                want_rank.append((g, i, rank))
     assert got_rn == want_rn
-    assert got_rank == sorted(want_rank)
+
+
+def test_discordance_ranks_with_large_ties_match_brute_force(spark):
+    rnd = random.Random(8)
+    rows = [("A", "X", 2020, f"f{i}", float(rnd.choice([0, 0, 0, 1, 2, 3])), "Both") for i in range(900)]
+    rows += [("B", "X", 2020, f"g{i}", 0.0, "Both") for i in range(400)]     # all tied
+    rows += [("C", "X", 2020, f"h{i}", float(i // 2), "Both") for i in range(60)]
+    df = spark.createDataFrame(rows, "ou string, indicator string, period int, facility_uid string, "
+                                     "absolute_difference double, reported_by string")
+    got = {(r.ou, r.facility_uid): (r.rank, r.share) for r in sites.facility_discordance_rank(df).collect()}
+    want = {}
+    for ou in "ABC":
+        values = {r[3]: r[4] for r in rows if r[0] == ou}
+        total = sum(values.values())
+        for uid, value in values.items():
+            rank = 1 + sum(1 for other in values.values() if other > value)
+            if rank <= 10:
+                want[ou, uid] = (rank, value / total if total else None)
+    assert got == want
+
+
+def test_a_long_chain_of_shared_ids_and_coordinates_is_one_cluster(spark):
+    rows = [(f"F{i:04d}", f"M{i // 2}", float((i + 1) // 2), 1.0) for i in range(1000)]
+    df = spark.createDataFrame(rows, "facility_uid string, moh_id string, longitude double, latitude double")
+    got = integrity.duplicate_id_clusters(df).collect()
+    assert len(got) == 1000
+    assert {(r.cluster_id, r.cluster_size) for r in got} == {("F0000", 1000)}
+
+
+def test_median_of_a_group_without_a_name(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 5.0), ("a", 2.0)], "g string, x double")
+    assert {r.g: r.median for r in exact_median(df, ["g"], "x").collect()} == {None: 3.0, "a": 2.0}
 
 
 def _components(pairs, nodes):

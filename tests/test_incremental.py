@@ -7,6 +7,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from alignkit.operators import combine
@@ -111,10 +112,24 @@ def test_stream_country_summary_and_late_counts_over_split_input(spark, sf0001,
             .filter(F.col("moh_aligned").isNotNull()).select(*streams.SUMMARY_COLUMNS))
     assert_same_rows(streams.resolve_summary(summary), full.toPandas(),
                      ["ou", "indicator", "period"])
-    late = ChangeLog(spark, os.path.join(scratch_dir, "late"), streams.LATE_LOG)
+    late = streams.arrival_log(spark, os.path.join(scratch_dir, "late"))
     stream = streams.value_stream(spark, source, "indicator_values-*.parquet", 1)
     streams.maintain_late_arrivals(stream, late, os.path.join(scratch_dir, "ck2"))
-    raw = inputs.indicator_values
-    expect = streams.late_arrival_counts(raw.select(*raw.columns))
-    assert_same_rows(streams.resolve_latest_counts(late), expect.toPandas(),
+    assert_same_rows(streams.resolve_late_arrivals(late),
+                     streams.late_arrival_counts(inputs.indicator_values).toPandas(),
                      ["arrival_month", "ou_uid"])
+
+
+@pytest.mark.parametrize("job", ["stream_latest_values", "stream_country_concordance",
+                                 "stream_late_arrivals"])
+def test_streams_read_a_table_of_part_files_as_they_read_one_file(spark, sf0001, scratch_dir, job):
+    for name in os.listdir(sf0001):
+        if name != "indicator_values.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(scratch_dir, name))
+    os.makedirs(os.path.join(scratch_dir, "indicator_values.parquet"))
+    _split_raw_values(sf0001, os.path.join(scratch_dir, "indicator_values.parquet"), parts=3, seed=3)
+    one, parts = getattr(streams, job)(spark, sf0001), getattr(streams, job)(spark, scratch_dir)
+    key = {"stream_latest_values": KEY, "stream_country_concordance": ["ou", "indicator", "period"],
+           "stream_late_arrivals": ["arrival_month", "ou_uid"]}[job]
+    assert one.count() > 0
+    assert_same_rows(parts, one.toPandas(), key)

@@ -42,7 +42,58 @@ def test_empty_export_writes_no_data_file(spark, scratch_dir):
                                       "reported_by string, facility_hierarchy string, "
                                       "difference double")
     assert export_jobs.write_raw_export(empty, scratch_dir).count() == 0
-    assert os.path.isdir(os.path.join(scratch_dir, "no_data.txt"))
+    assert os.path.isfile(os.path.join(scratch_dir, "no_data.txt"))
+    assert export_jobs.read_raw_export(spark, scratch_dir).collect() == []
+
+
+def test_download_filters_and_pivot_files(spark, sf0001, scratch_dir):
+    chosen = export_jobs.export_rows(spark, sf0001, ["TX_CURR"], [2020, 2021]).collect()
+    assert chosen and {(r.indicator, r.period) for r in chosen} <= {("TX_CURR", 2020), ("TX_CURR", 2021)}
+    files = export_jobs.write_pivot_export(views.pivot_totals(spark, sf0001), scratch_dir).collect()
+    assert files
+    for f in files:
+        with open(os.path.join(scratch_dir, f.file_name), encoding="utf-8") as lines:
+            text = lines.read().splitlines()
+        assert len(text) == f.n_lines and text[0].startswith("indicator,2018") and text[-1].startswith("Totals")
+
+
+def test_integrity_tab_with_and_without_its_tables(spark, sf001, scratch_dir):
+    for name in os.listdir(sf001):
+        if name != "site_attributes.parquet":
+            os.symlink(os.path.join(sf001, name), os.path.join(scratch_dir, name))
+    message = [(integrity.CHECK_FAILED_MESSAGE,)]
+    assert [tuple(r) for r in views.integrity_check_null_ids(spark, scratch_dir).collect()] == message
+    assert [tuple(r) for r in views.integrity_check(spark, sf001, "other").collect()] == message
+    assert views.integrity_check_null_ids(spark, sf001).columns[:2] == ["facility_uid", "facility"]
+    assert views.integrity_check_duplicate_ids(spark, sf001).count() > 0
+
+
+def test_later_pages_continue_the_first(spark):
+    rows = [("A", f"F{i:02d}", "A/x", "TX_CURR", 2020, 1.0, 2.0, float(i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "ou string, facility_uid string, facility_path string, indicator string, "
+                                     "period int, moh double, pepfar double, difference double")
+    third = sites.site_top_page(df, 20, page=3).orderBy("rank").collect()
+    assert [(r.rank, r.difference) for r in third] == [(41 + i, 9.0 - i) for i in range(10)]
+
+
+def test_global_users_see_countries_outside_the_org_unit_tree(spark):
+    from alignkit.operators import access
+    users = spark.createDataFrame([(1, ["root"]), (2, ["c1"])], "user_id long, user_orgunits array<string>")
+    countries = spark.createDataFrame([("c1", "One"), ("c2", "Two")], "ou_uid string, ou_name string")
+    units = spark.createDataFrame([("root", "World", None, 1), ("c1", "One", "root", 3)],
+                                  "uid string, name string, parent_uid string, level int")
+    got = {(r.user_id, r.ou_uid) for r in access.user_ous(users, countries, units).collect()}
+    assert got == {(1, "c1"), (1, "c2"), (2, "c1")}
+
+
+def test_country_selection_takes_the_current_revision_of_its_facilities(spark, odd, scratch_dir):
+    from alignkit.plans import fetch
+    everything = fetch.read_clean(spark, fetch.write_ingest(spark, odd, f"{scratch_dir}/all"))
+    flat = views.flatten_org_hierarchy(spark, odd).select("facility_uid", F.col("ou_uid").alias("country"))
+    country = flat.agg(F.min("country")).first()[0]
+    some = fetch.read_clean(spark, fetch.write_ingest(spark, odd, f"{scratch_dir}/some", [country]))
+    expected = everything.join(flat.filter(F.col("country") == country), "facility_uid", "left_semi")
+    assert some.exceptAll(expected).count() == expected.exceptAll(some).count() == 0
 
 
 def test_integrity_tables_messages_and_dropped_columns(spark):

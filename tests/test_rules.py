@@ -85,7 +85,7 @@ def test_rounding_is_half_away_from_zero(spark):
     assert [r.r2 for r in got] == [0.29, -0.13, 2.5, 1234567.5]
     assert [r.r0 for r in got] == [0.0, -0.0, 3.0, 1234568.0]
     assert [r.t for r in got] == ["0.29", "-0.13", "2.50", "1234567.50"]
-    assert got[3].k == "1,234,568"
+    assert [r.k for r in got[2:]] == ["3", "1,234,568"]
 
 
 def test_in_list_filters(spark):
