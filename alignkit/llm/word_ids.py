@@ -22,7 +22,7 @@ class Remembered(dict):
     as many are held: when full, the strings become the older ones, and those not asked
     for again go with the next."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = "", keep: int = 400_000):
+    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = "", keep: int = 700_000):
         self.encode, self.before, self.keep = encode, before, keep
         self.older: dict[str, bytes] = {}
 
