@@ -36,11 +36,17 @@ MAGIC = int.from_bytes(b"tokenids", "little")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
+    if bits % 8 == 0:  # whole bytes
+        return ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :bits // 8].tobytes()
     columns = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(columns[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
+    if bits % 8 == 0:
+        found = np.zeros((count, 4), np.uint8)
+        found[:, :bits // 8] = np.frombuffer(data, np.uint8).reshape(count, -1)
+        return found.view("<u4").reshape(-1)
     columns = np.zeros((count, 32), dtype=np.uint8)
     columns[:, :bits] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits,
                                       bitorder="little").reshape(count, bits)
