@@ -160,7 +160,7 @@ def byte_pair_ids(tokenizer_json: str) -> tuple[WordIds, int]:
     def encode(part: str) -> array:
         return array("I", b"".join(map(pieces.__getitem__, divide(part))))
 
-    return WordIds(encode), tokenizer.get_vocab_size()
+    return WordIds(encode, keep=600_000), tokenizer.get_vocab_size()
 
 
 def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,

@@ -22,7 +22,7 @@ class Remembered(dict):
     as many are held: when full, the strings become the older ones, and those not asked
     for again go with the next."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = "", keep: int = 700_000):
+    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = "", keep: int = 200_000):
         self.encode, self.before, self.keep = encode, before, keep
         self.older: dict[str, bytes] = {}
 
@@ -40,11 +40,11 @@ class Remembered(dict):
 class WordIds:
     """`encode` gives the ids of one string.  With `blank` a part that follows a cut is
     encoded with its blank before it, else without (for tokenizers that put one before
-    every text)."""
+    every text).  A worker needs about 400 bytes for each of the `keep` parts."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], blank: bool = True):
+    def __init__(self, encode: Callable[[str], Iterable[int]], blank: bool = True, keep: int = 200_000):
         self.first = Remembered(encode, keep=20_000)
-        self.later = Remembered(encode, " " if blank else "")
+        self.later = Remembered(encode, " " if blank else "", keep)
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of a text, none for null."""
