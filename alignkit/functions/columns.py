@@ -132,12 +132,6 @@ def utc_month(ts: str | Column) -> Column:
     return F.trunc(day, "month")
 
 
-def page(df, order: Sequence[Column], number: int, size: int = 20):
-    """Page ``number`` (from 1) of ``size`` rows in a total ``order`` (a displayed
-    table page: the limit is the feature)."""
-    return df.orderBy(*order).offset((number - 1) * size).limit(size)
-
-
 def bounded(df):
     """Read a fixed-size input table into one partition.
 

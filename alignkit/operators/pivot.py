@@ -133,3 +133,37 @@ def pivot_table(df: DataFrame, rows: Sequence[str], column: str, values: Sequenc
     return cells.groupBy(*rows).agg(
         *[F.first(F.when(F.col(column) == F.lit(v), F.col("_cell")), ignorenulls=True)
           .alias(str(v)) for v in values])
+
+
+AGGREGATORS = {
+    "Count": lambda x: F.count(F.lit(1)),
+    "Count Unique Values": F.count_distinct,
+    "Sum": F.sum,
+    "Average": F.avg,
+    "Minimum": F.min,
+    "Maximum": F.max,
+}
+
+
+def pivot_with_totals(facts: DataFrame, rows: Sequence[str], columns: Sequence[str], measure: str,
+                      aggregator: str) -> DataFrame:
+    """The pivot in long form: cells, row, column and grand totals (``total_kind``), each
+    aggregated over its own fact rows, because a median or a distinct count of a total
+    doesn't follow from its cells.  A NULL field value is a group of its own.
+    ``aggregator`` is one of AGGREGATORS or Median."""
+    kept = {"cell": [*rows, *columns], "row": list(rows), "column": list(columns), "grand": []}
+    fields = kept["cell"]
+    kinds = facts.select(*fields, F.col(measure).cast("double").alias("_x"),
+                         F.explode(F.array(*map(F.lit, kept))).alias("total_kind"))
+    spread = kinds.select("total_kind", "_x", *[
+        F.when(F.col("total_kind").isin([k for k, own in kept.items() if f in own]), F.col(f)).alias(f)
+        for f in fields])
+    key = ["total_kind", *fields]
+    count = F.count(F.lit(1)).alias("n_rows")
+    if aggregator != "Median":
+        value = AGGREGATORS[aggregator](F.col("_x")).cast("double").alias("value")
+        return spread.groupBy(*key).agg(value, count)
+    medians = exact_median(spread, key, "_x", out="value").select(F.struct(*key).alias("_key"), "value")
+    groups = spread.groupBy(*key).agg(count)
+    return (groups.join(medians, F.struct(*key) == F.col("_key"), "left")
+            .select(*key, "value", "n_rows"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from alignkit.functions.columns import (as_int_list, fixed_decimals_text, hierarchy_path,
                                         in_list, similarity, whole_number_text)
-from alignkit.functions.topk import top_k_per_group
+from alignkit.functions.topk import rank_all, top_k_per_group
 
 # Scatter quadrants: donor volume threshold and unweighted concordance threshold.
 VOLUME_THRESHOLD = 100
@@ -84,13 +84,23 @@ def site_table(combined: DataFrame, indicators: Sequence[str] | None = None,
                     F.abs(F.col("pepfar") - F.col("moh")).alias("difference")))
 
 
-def site_top_page(sites: DataFrame, k: int = PAGE_SIZE, page: int = 1) -> DataFrame:
-    """Per country, page ``page`` of ``k`` rows in order of falling difference (ties by
-    facility, indicator, year), with their ranks."""
-    order = [F.desc_nulls_last("difference"), F.asc("facility_uid"), F.asc("indicator"),
-             F.asc("period")]
-    top = top_k_per_group(sites, ["ou"], order, k * page, salt_col="facility_uid")
-    top = top.filter(F.col("rank") > k * (page - 1))
+def _page_order() -> list[Column]:
+    """Largest difference first; ties by facility, indicator, year."""
+    return [F.desc_nulls_last("difference"), F.asc("facility_uid"), F.asc("indicator"), F.asc("period")]
+
+
+def site_pages(sites: DataFrame, page: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
+    """The site table of each country in pages of ``size`` rows: one page or all."""
+    ranked = rank_all(sites, ["ou"], _page_order())
+    ranked = ranked.withColumn("page", F.floor((F.col("rank") - 1) / size).cast("int") + 1)
+    if page is not None:
+        ranked = ranked.filter(F.col("page") == page)
+    return ranked.select("ou", "page", "rank", *[c for c in SITE_COLUMNS if c != "ou"])
+
+
+def site_top_page(sites: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
+    """Per country, the ``k`` rows with the largest difference, ranked 1..k."""
+    top = top_k_per_group(sites, ["ou"], _page_order(), k, salt_col="facility_uid")
     return top.select("ou", "rank", "facility_uid", "facility_path", "indicator", "period",
                       "moh", "pepfar", "difference")
 

@@ -7,14 +7,17 @@ not need and pushes its filters into the scans.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alignkit.operators import (access, adorn, approx, combine, dashboard as dash, geo,
-                                hierarchy, imputation, integrity, pivot, sites,
+                                hierarchy, imputation, integrity, pivot, revisions, sites,
                                 summaries, weights)
+from alignkit.plans import changes
+from alignkit.session import new_output_dir
 from alignkit.sources.tables import Inputs
 
 
@@ -291,12 +294,18 @@ def site_table(spark: SparkSession, data_dir: str, indicators: Sequence[str] | N
     return sites.site_table(_site_facts(spark, data_dir), indicators, periods)
 
 
-def site_top20(spark: SparkSession, data_dir: str, indicators: Sequence[str] | None = None,
-               periods: Sequence[int] | None = None, page: int = 1) -> DataFrame:
-    """A page of the site table per country, the first by default: the twenty rows with
-    the largest differences under the filter panel's selections."""
-    rows = site_table(spark, data_dir, indicators, periods)
-    return sites.site_top_page(rows, sites.PAGE_SIZE, page)
+def site_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First page of the site table per country: twenty largest differences."""
+    return sites.site_top_page(site_table(spark, data_dir), sites.PAGE_SIZE)
+
+
+def site_top20_filtered(spark: SparkSession, data_dir: str,
+                        indicators: Sequence[str] | None = ("HTS_TST", "TX_CURR", "TX_PVLS_NUM"),
+                        periods: Sequence[int] | None = (2019, 2021, 2023),
+                        page: int | None = None) -> DataFrame:
+    """The site table under the filter panel's selections in pages of twenty rows per
+    country: one page or all."""
+    return sites.site_pages(site_table(spark, data_dir, indicators, periods), page)
 
 
 def site_search(spark: SparkSession, data_dir: str, q: str = "  HEALTH  centre ") -> DataFrame:
@@ -374,14 +383,11 @@ def pivot_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot.pivot_fractions(pivot_totals(spark, data_dir))
 
 
-def pivot_table(spark: SparkSession, data_dir: str, rows: Sequence[str] = ("snu1", "indicator"),
-                column: str = "period", values: Sequence = pivot.PIVOT_YEARS,
-                measure: str = "ou_concordance", aggregator: str = "average",
-                **options) -> DataFrame:
-    """The pivot with the user's own rows, column and aggregator; by default the mean
-    country-level concordance per province and indicator, one column per fiscal year."""
-    return pivot.pivot_table(_combined(spark, data_dir), rows, column, values, measure,
-                             aggregator, **options)
+def pivot_by_choice(spark: SparkSession, data_dir: str, rows: Sequence[str] = ("ou", "snu1"),
+                    columns: Sequence[str] = ("emr_present",), measure: str = "absolute_difference",
+                    aggregator: str = "Median") -> DataFrame:
+    """The pivot with the user's own fields, measure and aggregator, and all totals."""
+    return pivot.pivot_with_totals(_combined(spark, data_dir), rows, columns, measure, aggregator)
 
 
 def pivot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +395,28 @@ def pivot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot.pivot_stats(_combined(spark, data_dir))
 
 
+# Revisions and outliers ---------------------------------------------------------------
+
+def restated_results(spark: SparkSession, data_dir: str,
+                     released: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Country figures as released at an earlier time against those of today."""
+    inputs = Inputs(spark, data_dir)
+    older, _ = changes.split_at(inputs.indicator_values, released)
+    old = combine.combined_data(inputs.with_table("indicator_values", older))
+    return revisions.restated_results(old, combine.combined_data(inputs))
+
+
+def concordance_without_outliers(spark: SparkSession, data_dir: str, factor: float = 100.0) -> DataFrame:
+    """Weighted concordance with and without sites whose values are implausibly high
+    against their own history; those values are written for follow-up."""
+    inputs = Inputs(spark, data_dir)
+    path = new_output_dir(spark, "suspect-values")
+    suspects = revisions.suspect_values(combine.clean_values(inputs), factor)
+    suspects.write.parquet(path)
+    written = spark.read.schema(suspects.schema).parquet(path)
+    return revisions.concordance_without(combine.site_facts(inputs), written)
+
+
 # Approximate and learned -------------------------------------------------------------
 
 def approx_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The nine indicators in display order, each with its menu label (code, label).
 INDICATORS = [
@@ -41,12 +40,3 @@ def indicator_dim(spark: SparkSession) -> DataFrame:
     """indicator, label and display order ``ord`` (1..9)."""
     rows = [(code, label, i + 1) for i, (code, label) in enumerate(INDICATORS)]
     return spark.createDataFrame(rows, "indicator string, label string, ord int")
-
-
-def period_dim(spark: SparkSession, as_of: dt.date | None = None) -> DataFrame:
-    """Fiscal years ``2018..current_year`` with labels ``FY2018`` ... ."""
-    last = current_year(as_of)
-    return (spark.range(1)
-            .select(F.explode(F.sequence(F.lit(FIRST_FISCAL_YEAR), F.lit(last))).alias("period"))
-            .select(F.col("period").cast("int"),
-                    F.concat(F.lit("FY"), F.col("period").cast("string")).alias("label")))

@@ -72,8 +72,10 @@ def test_later_pages_continue_the_first(spark):
     rows = [("A", f"F{i:02d}", "A/x", "TX_CURR", 2020, 1.0, 2.0, float(i)) for i in range(50)]
     df = spark.createDataFrame(rows, "ou string, facility_uid string, facility_path string, indicator string, "
                                      "period int, moh double, pepfar double, difference double")
-    third = sites.site_top_page(df, 20, page=3).orderBy("rank").collect()
-    assert [(r.rank, r.difference) for r in third] == [(41 + i, 9.0 - i) for i in range(10)]
+    third = sites.site_pages(df, 3).orderBy("rank").collect()
+    assert [(r.page, r.rank, r.difference) for r in third] == [(3, 41 + i, 9.0 - i) for i in range(10)]
+    every = sites.site_pages(df.union(df.withColumn("ou", F.lit("B")))).collect()
+    assert sorted((r.ou, r.rank) for r in every) == [(ou, i) for ou in "AB" for i in range(1, 51)]
 
 
 def test_global_users_see_countries_outside_the_org_unit_tree(spark):
