@@ -1,7 +1,9 @@
 """Passages that repeat across documents, word for word or with small edits.
 
 1. Seeds: of every WINDOW successive runs of WORDS words, the one with the smallest hash.
-   Two texts that share WINDOW + WORDS - 1 words in a row share a seed.
+   Two texts that share WINDOW + WORDS - 1 words in a row share a seed.  A seed that a text
+   repeats is also told apart by number, so that the first repeats match the first, the
+   second the second, and texts that repeat a few words over and over can be chained.
 2. Each occurrence of a seed is joined to an earlier one (in order of document id): to the
    first in its task's part of the documents, and that one to the first of all.  A seed that
    very many documents share thus costs each of them one row.
@@ -86,8 +88,19 @@ def seeds(text: str | None) -> np.ndarray:
     window = min(WINDOW, count)
     least = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1)
     chosen = np.unique(least + np.arange(len(least)))
+    # Of one seed after another, as words repeated over and over give, one in WINDOW is enough.
+    new = np.concatenate([[True], (runs[chosen[1:]] != runs[chosen[:-1]]) | (np.diff(chosen) >= WINDOW)])
+    chosen = chosen[(chosen - chosen[new][np.cumsum(new) - 1]) % WINDOW == 0]
+    hashes = runs[chosen]
+    order = np.argsort(hashes, kind="stable")
+    other = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+    repeat = np.zeros(len(chosen), np.uint64)
+    repeat[order] = np.arange(len(order)) - np.flatnonzero(other)[np.cumsum(other) - 1]
+    again = np.flatnonzero(repeat)
+    hashes = np.concatenate([hashes, _mixed(hashes[again] + repeat[again] * _BASE)])
+    chosen = np.concatenate([chosen, chosen[again]])
     first, last = np.maximum(chosen - AROUND, 0), np.minimum(chosen + WORDS - 1 + AROUND, len(starts) - 1)
-    return np.stack([runs[chosen].view(np.int64), chosen, starts[first], ends[last]], axis=1)
+    return np.stack([hashes.view(np.int64), chosen, starts[first], ends[last]], axis=1)
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

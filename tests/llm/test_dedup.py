@@ -148,6 +148,16 @@ def test_many_documents_with_one_passage_link_to_earlier_ones(spark):
     assert all(r.source_doc_id < r.doc_id and r.words == 70 for r in found)
 
 
+def test_words_repeated_over_and_over_are_a_passage(spark):
+    repeated = ["again"] * 120 + ["and", "again"] * 60
+    docs = spark.createDataFrame(rows_of([
+        " ".join(invented(40, 1) + repeated), " ".join(invented(90, 2) + repeated + invented(70, 3)),
+        " ".join(invented(200, 4))]), DOCS)
+    found = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.source_doc_id) for r in found} == {(1, 0)}
+    assert max(r.words for r in found) > 100
+
+
 def test_chain_is_the_best_ascending_series(monkeypatch):
     monkeypatch.setattr(passages, "WIDEST_GAP", 1000)
     own = random.Random(4)
