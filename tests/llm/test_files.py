@@ -15,6 +15,7 @@ import pytest
 from alignkit.llm import packed_ids, sentencepiece_ids, warc
 from alignkit.llm.files import filesystem
 
+# Made up: white space, scripts and marker strings that tokenizers treat specially.
 TEXTS = [None, "", " ", "a", "don't  I'm\n\n 12 x", "  b ", "日本 語 x", "tab\t é\x00", "<|endoftext|> </s> <s>", "▁ a▁b",
          "a \n b", "word " * 20_000, "a   b", "a  b", "x   y", "\r\n  \r\n q"]
 
@@ -54,6 +55,7 @@ def test_archives_give_back_every_page(spark):
 
 
 def test_url_keys_sort_by_site():
+    # Invented addresses.
     assert warc.url_key("https://www.Example.org:443/a/B?c") == "org,example)/a/B?c"
     assert warc.url_key("http://me@sub.example.org:8080") == "org,example,sub:8080)/"
 
