@@ -180,13 +180,40 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     return left.join(right, (left["group"] == right["group"]) & (left["key"] == right["key"]) & near).select("a", "b")
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Links that connect what `links` connect: of each task's, those that join two groups
+    which its earlier ones had not joined.  Many fingerprints close to one another have
+    links by the square of their number, of which this leaves about one each and task."""
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (parent := above.get(node, node)) != node:
+                above[node] = above.get(parent, parent)
+                node = parent
+            return node
+
+        for batch in batches:
+            kept = []
+            for i, (a, b) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
+                a, b = top(a), top(b)
+                if a != b:
+                    above[max(a, b)] = min(a, b)
+                    kept.append(i)
+            yield batch.take(pa.array(kept, pa.int64()))
+            if len(above) > 2_000_000:
+                above.clear()
+
+    return links.mapInArrow(thin, links.schema)
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: doc_id, fingerprint (16 hexadecimal digits) and
     component_id, the smallest id that a chain of links reaches."""
     rows = written(fingerprints(docs, words, id_col, text_col), "fingerprints")
     classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    components = written(connected_components(near_links(classes, distance), "a", "b"), "near-components")
+    components = written(connected_components(spanning_links(near_links(classes, distance)), "a", "b"), "near-components")
     linked = (components.join(classes, components["node"] == classes["fingerprint"])
               .select("fingerprint", "component", "least"))
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
