@@ -130,14 +130,3 @@ def utc_month(ts: str | Column) -> Column:
     """First day of the UTC month of a timestamp, as a date."""
     day = F.date_from_unix_date(F.floor(micros(ts) / F.lit(86_400_000_000)).cast("int"))
     return F.trunc(day, "month")
-
-
-def bounded(df):
-    """Read a fixed-size input table into one partition.
-
-    Only for raw tables whose size does not grow with the data (the import history,
-    the org-unit tree): deduplicating them then needs no shuffle.  Never for the
-    output of an aggregation over the facts: ``coalesce`` is narrow, so it would
-    pull the whole reduce side of that aggregation into a single task.
-    """
-    return df.coalesce(1)
