@@ -18,7 +18,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written once to the shared folder and read back: what follows neither
     recomputes it nor depends on the executors that made it."""
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
