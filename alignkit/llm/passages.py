@@ -11,6 +11,9 @@
    every match adds to the score and every word between matches takes from it.  A Fenwick
    tree gives the best earlier end for each match.
 4. The words of a chain are aligned, and the passage stays if it is long and alike enough.
+5. A passage whose seeds first occurred in different documents has no such chain.  Where shared
+   seeds lie close together outside the passages found, the other documents that have two of
+   them near to one another are compared too.
 
 Words are divided by ASCII white space and compared exactly.  Null and short texts have no
 passages.  Rows without an id take no part.  Repeats within one document don't count.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alignkit.llm.files import written
@@ -104,14 +107,14 @@ def seeds(text: str | None) -> np.ndarray:
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every occurrence of a seed, with the first in this part of the documents if it isn't that."""
+    """Every occurrence of a seed, with the first in this part of the documents if another has that."""
     def joined(found: list[np.ndarray]) -> pa.RecordBatch:
         rows = np.concatenate(found)  # hash, then PLACE
         rows = rows[np.lexsort((rows[:, 2], rows[:, 1], rows[:, 0]))]
         new = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
         first = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
         columns = [pa.array(rows[:, 0])] + [pa.array(rows[:, i]) for i in range(1, 5)]
-        columns += [pa.array(first[:, i], mask=new) for i in range(1, 5)]
+        columns += [pa.array(first[:, i], mask=first[:, 1] == rows[:, 1]) for i in range(1, 5)]
         return pa.RecordBatch.from_arrays(columns, ["seed", *PLACE, *EARLIER])
 
     found, held = [], 0
@@ -132,14 +135,57 @@ def matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     kind = ", ".join(f"`{c}` long" for c in ["seed", *PLACE, *EARLIER])
     rows = written(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
                    .mapInArrow(_seed_rows, kind), "seeds")
-    near = rows.where(F.col("source_doc_id").isNotNull()).drop("seed")
+    near = rows.where(F.col("source_doc_id").isNotNull())
     inorder = Window.partitionBy("seed").orderBy("doc_id", "word")
     first = F.first(F.struct(*PLACE)).over(inorder)
-    far = (rows.where(F.col("source_doc_id").isNull()).select(*PLACE, first.alias("first"))
-           .select(*PLACE, *(F.col(f"first.{c}").alias(e) for c, e in zip(PLACE, EARLIER, strict=True))))
+    far = (rows.where(F.col("source_doc_id").isNull()).select("seed", *PLACE, first.alias("first"))
+           .select("seed", *PLACE, *(F.col(f"first.{c}").alias(e) for c, e in zip(PLACE, EARLIER, strict=True))))
     return near.union(far).where("doc_id != source_doc_id")
 
 
+def ends_of_series(places: DataFrame, doc_id: str, word: str) -> DataFrame:
+    """`places` without those in the midst of one seed repeated over and over: its ends
+    and the numbered repeats are enough to align such words."""
+    inorder = Window.partitionBy("seed", doc_id).orderBy(word)
+    before, after = F.col(word) - F.lag(word).over(inorder), F.lead(word).over(inorder) - F.col(word)
+    return (places.withColumn("inside", F.coalesce((before <= WIDEST_GAP) & (after <= WIDEST_GAP), F.lit(False)))
+            .where("not inside").drop("inside"))
+
+
+def spans(found: DataFrame) -> DataFrame:
+    return found.select(F.col("doc_id").alias("found_id"), F.col("start").alias("begin"),
+                        (F.col("start") + F.col("words")).alias("end")).distinct()
+
+
+def covered(first: Column, last: Column) -> Column:
+    """Whether a row of `spans` holds the document's seeds from the word `first` to `last`."""
+    return (F.col("doc_id") == F.col("found_id")) & (first >= F.col("begin")) & (last + WORDS <= F.col("end"))
+
+
+def unexplained(links: DataFrame, found: DataFrame, least_words: int) -> DataFrame:
+    """(seed, PLACE, free) of the shared seeds that lie close together over enough words for a
+    passage, where some are free: outside the passages found."""
+    seen = links.join(spans(found), covered(F.col("word"), F.col("word")), "left").groupBy("seed", *PLACE).agg((F.count("begin") == 0).alias("free"))
+    inorder, region = Window.partitionBy("doc_id").orderBy("word"), Window.partitionBy("doc_id", "region")
+    apart = F.coalesce((F.col("word") - F.lag("word").over(inorder) > WIDEST_GAP).cast("int"), F.lit(0))
+    reach = F.max("word").over(region) - F.min("word").over(region) + WORDS + 2 * REACH
+    return (seen.withColumn("apart", apart).withColumn("region", F.sum("apart").over(inorder))
+            .withColumn("reach", reach).withColumn("open", F.max("free").over(region))
+            .where(F.col("open") & (F.col("reach") >= least_words)).select("seed", *PLACE, "free"))
+
+
+def near_seeds(places: DataFrame, doc_id: str, word: str, least: int) -> DataFrame:
+    """Any two seeds of a document that are near to one another: doc_id, seed, next, word,
+    apart, and free if one of them or between them is."""
+    inorder = Window.partitionBy(doc_id).orderBy(word)
+    ahead = inorder.rangeBetween(min(least, 1), 2 * WIDEST_GAP)
+    return (places.withColumn("upto", F.count_if("free").over(inorder))
+            .withColumn("near", F.collect_list(F.struct("seed", F.col(word).alias("word"), "upto")).over(ahead))
+            .select(doc_id, "seed", word, "free", "upto", F.explode("near").alias("near"))
+            .select(doc_id, "seed", F.col("near.seed").alias("next"), word, (F.col("near.word") - F.col(word)).alias("apart"),
+                    ((F.col("near.upto") > F.col("upto")) | F.col("free")).alias("free")))
+
+
 class FenwickMax:
     """The greatest value, and its item, among the places up to a given one."""
 
@@ -260,15 +306,15 @@ def align(a: list[bytes], b: list[bytes], at: tuple[int, int], spans: tuple[int,
     return i, j, m - i, n - j, common_words(a[i:m], b[j:n]) / max(m - i, n - j, 1)
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity: float = 0.8,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per passage and document that isn't its first: doc_id, start (its first word,
-    from 0), words, and the same of an earlier document (source_...), with their similarity."""
+def chained(links: DataFrame, least_words: int) -> DataFrame:
+    """The chains of the matches of any two documents."""
     run, kind = _chained(least_words)
-    pairs = (matches(docs, id_col, text_col).repartition("doc_id", "source_doc_id")
-             .sortWithinPartitions("doc_id", "source_doc_id", "word", "source_word").mapInArrow(run, kind))
-    pairs = written(pairs, "chains")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    return written(links.repartition("doc_id", "source_doc_id")
+                   .sortWithinPartitions("doc_id", "source_doc_id", "word", "source_word").mapInArrow(run, kind), "chains")
+
+
+def compared(pairs: DataFrame, texts: DataFrame, least_words: int, least_similarity: float) -> DataFrame:
+    """The passages among chains; `texts` has (id, text), the text in bytes."""
 
     def with_text(rows: DataFrame, side: str) -> DataFrame:
         around = F.substring("text", (F.col(f"{side}from") + 1).cast("int"), (F.col(f"{side}to") - F.col(f"{side}from")).cast("int"))
@@ -292,3 +338,50 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity:
     result = "doc_id long, start long, words long, source_doc_id long, source_start long, source_words long, similarity double"
     schema = to_arrow_schema(StructType.fromDDL(result))
     return with_text(with_text(pairs, ""), "source_").mapInArrow(aligned, result).distinct()
+
+
+def further_passages(links: DataFrame, found: DataFrame, texts: DataFrame, least_words: int,
+                     least_similarity: float) -> DataFrame:
+    """The passages that `found` lacks because their seeds occurred in other documents before.
+
+    A passage has two near seeds at least, so documents that share two are compared: with the
+    first documents that have them, then, for what these don't explain, with more and more of
+    the later ones until none is left."""
+    least = max(0, min(least_words - WORDS - 2 * REACH, REACH))
+    left = written(unexplained(links, found, least_words), "left-seeds")
+    places = links.select("seed", *EARLIER).union(links.select("seed", *PLACE)).distinct()
+    places = written(places.join(left.select("seed").distinct(), "seed", "left_semi"), "left-places")
+    own = written(near_seeds(left, "doc_id", "word", least).where("free"), "near-seeds")
+    others = (near_seeds(places.withColumn("free", F.lit(False)), "source_doc_id", "source_word", least)
+              .groupBy("seed", "next", "source_doc_id").agg(F.max("apart").alias("source_apart"))
+              .join(own.select("seed", "next").distinct(), ["seed", "next"], "left_semi"))
+    nth = F.row_number().over(Window.partitionBy("seed", "next").orderBy("source_doc_id"))
+    others = written(others.withColumn("nth", nth), "near-places")
+    here, there = ends_of_series(left, "doc_id", "word"), ends_of_series(places, "source_doc_id", "source_word")
+    more = found.limit(0)
+    last, after, upto = others.agg(F.max("nth")).first()[0] or 0, 0, 2
+    while after < last:
+        pairs = (own.join(others.where((F.col("nth") > after) & (F.col("nth") <= upto)), ["seed", "next"])
+                 .where((F.col("source_doc_id") < F.col("doc_id")) & (F.greatest("apart", "source_apart") >= least))
+                 .select("doc_id", "source_doc_id").distinct())
+        pairs = chained(here.join(pairs, "doc_id").join(there, ["seed", "source_doc_id"]).select(*PLACE, *EARLIER), least_words)
+        ids = pairs.select(F.col("doc_id").alias("id")).union(pairs.select("source_doc_id")).distinct()
+        new = compared(pairs, texts.join(ids, "id", "left_semi"), least_words, least_similarity)
+        rest = [c for c in new.columns if c not in ("doc_id", "start", "words")]
+        new = (new.groupBy("doc_id", "start", "words").agg(F.min(F.struct(*rest)).alias("first"))
+               .select("doc_id", "start", "words", "first.*"))
+        known = covered(F.col("start"), F.col("start") + F.col("words") - WORDS)
+        new = written(new.join(spans(found.union(more)), known, "left_anti"), "passages")
+        own = own.join(spans(new), covered(F.col("word"), F.col("word") + F.col("apart")), "left_anti")
+        more, after, upto = more.union(new), upto, 16 * upto
+    return more
+
+
+def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity: float = 0.8,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per passage and document that isn't its first: doc_id, start (its first word,
+    from 0), words, and the same of an earlier document (source_...), with their similarity."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    links = written(matches(docs, id_col, text_col), "links")
+    found = written(compared(chained(links.drop("seed"), least_words), texts, least_words, least_similarity), "passages")
+    return found.union(further_passages(links, found, texts, least_words, least_similarity)).distinct()

@@ -140,6 +140,19 @@ def test_repeated_passages_are_found_with_their_places(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passage_whose_halves_occurred_apart_is_found(spark):
+    shared = invented(60, 1)
+    edited = [w if i % 20 else "edited" for i, w in enumerate(shared, 10)]
+    texts = [invented(50, 10) + shared[:30] + invented(50, 11), invented(70, 12) + shared[30:] + invented(50, 13),
+             invented(40, 14) + shared + invented(50, 15), invented(90, 16) + shared + invented(50, 17),
+             invented(20, 18) + edited + invented(50, 19)]
+    docs = spark.createDataFrame(rows_of([" ".join(t) for t in texts]), DOCS)
+    for parts in 1, 5:
+        found = passages.repeated_passages(docs.repartition(parts)).collect()
+        assert {r.doc_id for r in found} == {3, 4}
+        assert {(r.source_doc_id, r.start, r.words, r.source_start) for r in found if r.doc_id == 3} == {(2, 90, 60, 40)}
+
+
 def test_many_documents_with_one_passage_link_to_earlier_ones(spark):
     shared = invented(70, 1)
     docs = spark.createDataFrame(rows_of([" ".join(invented(40, 100 + i) + shared) for i in range(60)]), DOCS)
