@@ -226,8 +226,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """`docs` with one row of each component: that with the smallest id."""
-    found = near_duplicates(docs, words, distance, id_col, text_col)
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("doc_id")).alias("key"))
-    return rows.join(keep, "key").dropDuplicates(["key"]).select("row.*")
+    """`docs` with one row of each component: that with the smallest id.  A null id is larger
+    than any other.  Different texts may share an id, so rows are told apart by both."""
+    key = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    found = near_duplicates(rows, words, distance, "key", "text")
+    keep = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    return rows.select("row", "key").join(keep, "key").dropDuplicates(["key"]).select("row.*")

@@ -116,6 +116,14 @@ def test_groups_of_bits_find_every_pair_at_any_size(spark):
     assert {tuple(sorted((r.a % 2 ** 64, r.b % 2 ** 64))) for r in links} == expected
 
 
+def test_near_duplicates_with_null_and_repeated_ids_leave_one_row_each(spark):
+    a, b, c, d = (" ".join(invented(80, seed)) for seed in (31, 32, 33, 34))
+    docs = spark.createDataFrame([(None, a, "x"), (None, b, "x"), (None, b, "x"), (7, c, "x"), (7, d, "x"),
+                                  (7, d.upper(), "x"), (None, c, "x")], DOCS)
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
+
+
 def test_repeated_passages_are_found_with_their_places(spark):
     shared, other = invented(60, 1), invented(55, 2)
     edited = [w if i % 15 else "edited" for i, w in enumerate(shared + other)]
