@@ -10,6 +10,7 @@ from alignkit.llm import (
     mixing,
     packed_ids,
     passages,
+    prefix_bpe,
     quality,
     sentencepiece_ids,
     sharding,
@@ -93,3 +94,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality.score(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scores.select("doc_id", F.coalesce(~learnable(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def bpe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each document's ids under a lower-casing BPE vocabulary, and of the text they decode to."""
+    file = packed_ids.default_tokenizer("word_bpe_49k.json")
+    encoded = prefix_bpe.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), file)
+    return prefix_bpe.decode_documents(encoded, file).select(
+        "row.doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
