@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from alignkit.functions.components import connected_components
 from alignkit.functions.columns import is_late, slash_path
+from alignkit.functions.geography import coordinate_problem
 from alignkit.operators.adorn import clean_site_attributes
 
 NULLS_MESSAGE = "Congratulations! You do not have any nulls."
@@ -96,10 +97,7 @@ def integrity_check(spark, check: str, ou: str, flat: DataFrame | None,
 
 def coordinate_checks(attributes: DataFrame) -> DataFrame:
     """Attribute rows with missing, placeholder (0, 0) or out-of-range coordinates."""
-    lon, lat = F.col("longitude"), F.col("latitude")
-    reason = (F.when(lon.isNull() | lat.isNull(), "missing")
-              .when((lon == 0) & (lat == 0), "zero")
-              .when((lon < -180) | (lon > 180) | (lat < -90) | (lat > 90), "out_of_range"))
+    reason = coordinate_problem(F.col("longitude"), F.col("latitude"))
     return (clean_site_attributes(attributes)
             .withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("facility_uid", "moh_id", "longitude", "latitude", "reason"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from alignkit.functions.quantiles import exact_median
 
-# Fiscal-year columns of the default pivot.
-PIVOT_YEARS = list(range(2018, 2026))
+FACT_YEARS = list(range(2018, 2027))  # every fiscal year a fact can have
+PIVOT_YEARS = list(range(2018, 2026))  # year columns of the pivot download
 
 
-def pivot_sum(combined: DataFrame, years: Sequence[int] = PIVOT_YEARS,
+def pivot_sum(combined: DataFrame, years: Sequence[int] = FACT_YEARS,
               measure: str = "ou_concordance") -> DataFrame:
     """One row per (country, indicator) of the facts; cell = sum of non-null
     ``measure`` in that year, 0 when the cell has rows but no value, NULL when it

@@ -1,19 +1,18 @@
 """CSV downloads: the raw data of each country, and the pivot with totals.
 
-A country's download is written as Spark writes CSV: a folder with the given file
-name holding part files, each with a header, written in parallel by many tasks
-(one country may hold a large share of all rows).  The export rows are staged once
-as Parquet partitioned by country, so each country's write reads only its own
-partition.  The per-country writes are separate jobs over a bounded list
-(participating countries) and run concurrently.
+The rows of a download are written as CSV text by many tasks, partitioned by country (one
+country may hold a large share of all rows).  Then one task per country copies the bytes of
+its parts, after a header, into the file that users get.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from urllib.parse import unquote as unescaped
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +21,10 @@ from pyspark.sql import functions as F
 from alignkit import schemas
 from alignkit.operators import combine, export, pivot
 from alignkit.session import new_output_dir
-from alignkit.sources.tables import Inputs, file_system, is_missing
+from alignkit.sources.tables import Inputs, file_system, filesystem, is_missing
 
 DEFAULT_RUN_TIME = dt.datetime(2027, 1, 1, 12, 0, 0)
-CSV_WRITE = {"header": "true", "nullValue": "NA", "quoteAll": "true", "escape": '"',
+CSV_WRITE = {"header": "false", "nullValue": "NA", "quoteAll": "true", "escape": '"',
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ = {"header": "true", "nullValue": "NA", "escape": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -63,9 +62,29 @@ def export_rows(spark: SparkSession, data_dir: str, indicators: Sequence[str] |
     return export.export_rows(combine.site_facts(Inputs(spark, data_dir)), indicators, periods)
 
 
+def join_files(spark: SparkSession, files: dict[str, list[str]], header: str) -> None:
+    """Write each target (a key) as ``header`` and the bytes of its parts, one task per target."""
+    def copy(batches):
+        for batch in batches:
+            for target, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                system, path = filesystem(target)
+                own = f"{path}.{uuid.uuid4().hex}"  # another attempt of the task may write too
+                with system.open_output_stream(own, compression=None) as out:
+                    out.write(header.encode())
+                    for part in parts:
+                        with filesystem(part)[0].open_input_stream(filesystem(part)[1], compression=None) as source:
+                            while data := source.read(1 << 20):
+                                out.write(data)
+                system.move(own, path)
+            yield batch.slice(0, 0)
+
+    rows = spark.createDataFrame(list(files.items()), "target string, parts array<string>")
+    rows.repartition(max(1, len(files)), "target").mapInArrow(copy, rows.schema).count()
+
+
 def write_raw_export(rows: DataFrame, out_dir: str,
                      run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Write one CSV per country of ``rows``; ``no_data.txt`` when there are none.
+    """Write one CSV file per country of ``rows``; ``no_data.txt`` when there are none.
     Returns (ou, file_name, n_rows)."""
     spark = rows.sparkSession
     stage = f"{out_dir}/_staged"
@@ -75,11 +94,15 @@ def write_raw_export(rows: DataFrame, out_dir: str,
     if not names:
         _write_text(spark, f"{out_dir}/{NO_DATA_FILE}", "The selection holds no rows.\n")
         return spark.createDataFrame([], "ou string, file_name string, n_rows bigint")
-
-    def write(ou: str):
-        return lambda: (staged.filter(F.col("ou") == ou).select(*export.EXPORT_COLUMNS)
-                        .write.options(**CSV_WRITE).csv(f"{out_dir}/{raw_file_name(run_time, ou)}"))
-    _write_each([write(ou) for ou in names])
+    (staged.select(F.col("ou").alias("_country"), *export.EXPORT_COLUMNS)
+     .write.partitionBy("_country").options(**CSV_WRITE).csv(f"{out_dir}/_parts"))
+    system, folders = file_system(spark, f"{out_dir}/_parts/_country=*")
+    parts = {}
+    for folder in system.globStatus(folders):
+        ou = unescaped(folder.getPath().getName().split("=", 1)[1])
+        parts[f"{out_dir}/{raw_file_name(run_time, ou)}"] = sorted(
+            f.getPath().toString() for f in system.listStatus(folder.getPath()))
+    join_files(spark, parts, ",".join(f'"{c}"' for c in export.EXPORT_COLUMNS) + "\n")
     stamp = run_time.strftime("%Y%m%d_%H%M%S")
     return (staged.groupBy("ou").agg(F.count(F.lit(1)).alias("n_rows"))
             .select("ou", F.concat(F.lit(stamp + "_"), F.col("ou"), F.lit("_raw_data.csv"))

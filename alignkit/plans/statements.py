@@ -468,7 +468,7 @@ cells AS (
   SELECT ou, indicator, period, coalesce(sum(ou_concordance), 0) AS v
   FROM combined GROUP BY ou, indicator, period)
 SELECT ou, indicator,
-  """ + ",\n  ".join(f"max(CASE WHEN period = {y} THEN v END) AS p_{y}" for y in range(2018, 2026)) + """
+  """ + ",\n  ".join(f"max(CASE WHEN period = {y} THEN v END) AS p_{y}" for y in range(2018, 2027)) + """
 FROM cells GROUP BY ou, indicator"""
 
 PIVOT_TOTALS = BASE + "SELECT * FROM totals"

@@ -369,7 +369,7 @@ def moh_coverage_by_snu2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default pivot: (country, indicator) x fiscal years 2018-2025 of concordance sums."""
+    """Default pivot: (country, indicator) x fiscal years 2018-2026 of concordance sums."""
     return pivot.pivot_sum(_combined(spark, data_dir))
 
 

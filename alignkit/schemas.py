@@ -23,6 +23,8 @@ USERS = (
     "user_roles array<string>, user_orgunits array<string>")
 FACILITIES = "facility_uid string, facility_name string, parent_uid string, level int"
 SITE_ATTRIBUTES = "facility_uid string, moh_id string, longitude double, latitude double"
+SITE_ATTRIBUTE_CHANGES = (
+    "facility_uid string, changed_at timestamp, moh_id string, longitude double, latitude double")
 INDICATOR_VALUES = (
     "facility_uid string, de_uid string, coc_uid string, period int, value double, "
     "last_updated timestamp, ou_uid string, comment string")
@@ -38,6 +40,7 @@ INPUTS = {
     "users": USERS,
     "facilities": FACILITIES,
     "site_attributes": SITE_ATTRIBUTES,
+    "site_attribute_changes": SITE_ATTRIBUTE_CHANGES,
     "indicator_values": INDICATOR_VALUES,
     "emr_values": EMR_VALUES,
 }
@@ -65,7 +68,7 @@ EXPORT_ROWS = (
 _TYPES = {
     "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
     "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
-    "timestamp": T.TimestampType(), "array<string>": T.ArrayType(T.StringType()),
+    "timestamp": T.TimestampType(), "binary": T.BinaryType(), "array<string>": T.ArrayType(T.StringType()),
 }
 
 

@@ -7,8 +7,10 @@ list on ``indicator_values.ou_uid``) into each Parquet scan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,12 @@ def file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
+def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a URI as Spark writes it, for use inside tasks."""
+    uri = re.sub(r"^file:/+", "/", uri)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
@@ -102,6 +110,10 @@ class Inputs:
     def site_attributes(self) -> DataFrame:
         return self.table("site_attributes")
 
+    @property
+    def site_attribute_changes(self) -> DataFrame:
+        return self.table("site_attribute_changes")
+
     @property
     def indicator_values(self) -> DataFrame:
         return self.table("indicator_values")
