@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import os
-import re
 import uuid
 from contextlib import contextmanager
 
-from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from alignkit.session import new_output_dir
+from alignkit.sources.tables import filesystem
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -22,13 +22,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a URI as Spark writes it."""
-    uri = re.sub(r"^file:/+", "/", uri)
-    uri = re.sub(r"^s3[an]://", "s3://", uri)
-    return fs.FileSystem.from_uri(uri)
-
-
 def attempt_name(folder: str, suffix: str) -> str:
     """A file name of this task attempt alone.  Readers take the names that the
     successful attempts returned, so what a lost executor left is never read."""
@@ -37,6 +30,13 @@ def attempt_name(folder: str, suffix: str) -> str:
     return f"{folder}/part-{part:05d}-{uuid.uuid4().hex[:12]}{suffix}"
 
 
+def free_disk(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.  It does so for plans that the
+    driver's memory no longer holds, which by itself it may find out half an hour later."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def new_file(uri: str):
     """A binary stream to a new file, its folder made where needed."""

@@ -11,9 +11,9 @@
    every match adds to the score and every word between matches takes from it.  A Fenwick
    tree gives the best earlier end for each match.
 4. The words of a chain are aligned, and the passage stays if it is long and alike enough.
-5. A passage whose seeds first occurred in different documents has no such chain.  Where shared
-   seeds lie close together outside the passages found, the other documents that have two of
-   them near to one another are compared too.
+
+A passage whose seeds first occurred in different documents would have no such chain.  So where two
+near seeds are joined to different documents, both are also joined to the first that has the two.
 
 Words are divided by ASCII white space and compared exactly.  Null and short texts have no
 passages.  Rows without an id take no part.  Repeats within one document don't count.
@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alignkit.llm.files import written
+from alignkit.llm.files import free_disk, written
 
 WORDS = 5
 WINDOW = 10
@@ -39,7 +39,7 @@ MATCH_GAIN = 10.0
 WORD_COST = 0.125  # per word between two matches, in each text
 WIDEST_GAP = 2 * REACH
 
-PLACE = ["doc_id", "word", "from", "to"]  # a seed's first word; the bytes around it
+PLACE = ["doc_id", "word"]  # a seed's first word
 EARLIER = [f"source_{c}" for c in PLACE]
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -74,13 +74,13 @@ _POWERS, _INVERSES = Powers(_BASE), Powers(_INVERSE)
 
 
 def seeds(text: str | None) -> np.ndarray:
-    """Rows of (hash, first word, first byte around, byte after what is around)."""
+    """Rows of (hash, first word)."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], _WHITE[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     count = len(starts) - WORDS + 1
     if count < 1:
-        return np.zeros((0, 4), np.int64)
+        return np.zeros((0, 2), np.int64)
     # A word's hash is the polynomial of its bytes, from the running sums of the whole text's.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * _POWERS.upto(len(data)), dtype=np.uint64)])
     words = _mixed((sums[ends] - sums[starts]) * _INVERSES.upto(len(data))[starts])
@@ -102,8 +102,7 @@ def seeds(text: str | None) -> np.ndarray:
     again = np.flatnonzero(repeat)
     hashes = np.concatenate([hashes, _mixed(hashes[again] + repeat[again] * _BASE)])
     chosen = np.concatenate([chosen, chosen[again]])
-    first, last = np.maximum(chosen - AROUND, 0), np.minimum(chosen + WORDS - 1 + AROUND, len(starts) - 1)
-    return np.stack([hashes.view(np.int64), chosen, starts[first], ends[last]], axis=1)
+    return np.stack([hashes.view(np.int64), chosen], axis=1)
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +112,8 @@ def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows[np.lexsort((rows[:, 2], rows[:, 1], rows[:, 0]))]
         new = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
         first = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        columns = [pa.array(rows[:, 0])] + [pa.array(rows[:, i]) for i in range(1, 5)]
-        columns += [pa.array(first[:, i], mask=first[:, 1] == rows[:, 1]) for i in range(1, 5)]
+        columns = [pa.array(rows[:, i]) for i in range(3)]
+        columns += [pa.array(first[:, i], mask=first[:, 1] == rows[:, 1]) for i in (1, 2)]
         return pa.RecordBatch.from_arrays(columns, ["seed", *PLACE, *EARLIER])
 
     found, held = [], 0
@@ -143,47 +142,28 @@ def matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return near.union(far).where("doc_id != source_doc_id")
 
 
-def ends_of_series(places: DataFrame, doc_id: str, word: str) -> DataFrame:
-    """`places` without those in the midst of one seed repeated over and over: its ends
-    and the numbered repeats are enough to align such words."""
-    inorder = Window.partitionBy("seed", doc_id).orderBy(word)
-    before, after = F.col(word) - F.lag(word).over(inorder), F.lead(word).over(inorder) - F.col(word)
-    return (places.withColumn("inside", F.coalesce((before <= WIDEST_GAP) & (after <= WIDEST_GAP), F.lit(False)))
-            .where("not inside").drop("inside"))
-
-
-def spans(found: DataFrame) -> DataFrame:
-    return found.select(F.col("doc_id").alias("found_id"), F.col("start").alias("begin"),
-                        (F.col("start") + F.col("words")).alias("end")).distinct()
-
-
-def covered(first: Column, last: Column) -> Column:
-    """Whether a row of `spans` holds the document's seeds from the word `first` to `last`."""
-    return (F.col("doc_id") == F.col("found_id")) & (first >= F.col("begin")) & (last + WORDS <= F.col("end"))
+def near_pairs(places: DataFrame) -> DataFrame:
+    """Any two shared seeds of a document that begin within WIDEST_GAP words, but for those matched
+    with one other document: pair, doc_id, and whether they are matched with two."""
+    ahead = Window.partitionBy("doc_id").orderBy("word").rangeBetween(1, WIDEST_GAP)
+    near = F.filter(F.collect_list(F.struct("seed", "source")).over(ahead), lambda x: F.coalesce(x["source"] != F.col("source"), F.lit(True)))
+    return (places.withColumn("near", near).withColumn("next", F.explode("near"))
+            .select(F.xxhash64("seed", "next.seed").alias("pair"), "doc_id", F.coalesce(F.col("source") != F.col("next.source"), F.lit(False)).alias("apart")))
 
 
-def unexplained(links: DataFrame, found: DataFrame, least_words: int) -> DataFrame:
-    """(seed, PLACE, free) of the shared seeds that lie close together over enough words for a
-    passage, where some are free: outside the passages found."""
-    seen = links.join(spans(found), covered(F.col("word"), F.col("word")), "left").groupBy("seed", *PLACE).agg((F.count("begin") == 0).alias("free"))
-    inorder, region = Window.partitionBy("doc_id").orderBy("word"), Window.partitionBy("doc_id", "region")
-    apart = F.coalesce((F.col("word") - F.lag("word").over(inorder) > WIDEST_GAP).cast("int"), F.lit(0))
-    reach = F.max("word").over(region) - F.min("word").over(region) + WORDS + 2 * REACH
-    return (seen.withColumn("apart", apart).withColumn("region", F.sum("apart").over(inorder))
-            .withColumn("reach", reach).withColumn("open", F.max("free").over(region))
-            .where(F.col("open") & (F.col("reach") >= least_words)).select("seed", *PLACE, "free"))
-
-
-def near_seeds(places: DataFrame, doc_id: str, word: str, least: int) -> DataFrame:
-    """Any two seeds of a document that are near to one another: doc_id, seed, next, word,
-    apart, and free if one of them or between them is."""
-    inorder = Window.partitionBy(doc_id).orderBy(word)
-    ahead = inorder.rangeBetween(min(least, 1), 2 * WIDEST_GAP)
-    return (places.withColumn("upto", F.count_if("free").over(inorder))
-            .withColumn("near", F.collect_list(F.struct("seed", F.col(word).alias("word"), "upto")).over(ahead))
-            .select(doc_id, "seed", word, "free", "upto", F.explode("near").alias("near"))
-            .select(doc_id, "seed", F.col("near.seed").alias("next"), word, (F.col("near.word") - F.col(word)).alias("apart"),
-                    ((F.col("near.upto") > F.col("upto")) | F.col("free")).alias("free")))
+def bridges(links: DataFrame) -> DataFrame:
+    """Matches across the words where a document goes over from one source to another: if two near
+    seeds are matched with different documents, it is matched with the first document that has both."""
+    here = links.select("seed", *PLACE, F.col("source_doc_id").alias("source"))
+    there = links.select("seed", *[F.col(e).alias(c) for c, e in zip(PLACE, EARLIER, strict=True)], F.lit(None).cast("long").alias("source"))
+    places = written(here.union(there.distinct()).groupBy("seed", *PLACE).agg(F.max("source").alias("source")), "places")
+    pairs = written(near_pairs(places), "near-pairs")
+    first = pairs.groupBy("pair").agg(F.min("doc_id").alias("source_doc_id"), F.max("apart").alias("open")).where("open").drop("open")
+    met = pairs.where("apart").join(first, "pair").where("doc_id != source_doc_id").select("doc_id", "source_doc_id").distinct()
+    # Repeats of a seed in one text are seeds of their own, so its first place is enough.
+    once = places.groupBy("seed", "doc_id").agg(F.min("word").alias("word"))
+    source = once.select("seed", F.col("doc_id").alias("source_doc_id"), F.col("word").alias("source_word"))
+    return met.join(once, "doc_id").join(source, ["seed", "source_doc_id"]).select(*PLACE, *EARLIER)
 
 
 class FenwickMax:
@@ -237,22 +217,21 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
 
 def _chained(least_words: int):
     names = [*PLACE, *EARLIER]
-    result = ["doc_id", "word", "span", "from", "to", "source_doc_id", "source_word", "source_span",
-              "source_from", "source_to"]
+    result = ["doc_id", "word", "span", "source_doc_id", "source_word", "source_span"]
 
     def groups(rows: np.ndarray) -> pa.RecordBatch:
         """`rows` holds whole groups of one pair of documents, in order of the first's words."""
-        cuts = np.flatnonzero(np.any(rows[1:, [0, 4]] != rows[:-1, [0, 4]], axis=1)) + 1
+        cuts = np.flatnonzero(np.any(rows[1:, [0, 2]] != rows[:-1, [0, 2]], axis=1)) + 1
         starts, stops = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(rows)]])
         reach = rows[stops - 1, 1] - rows[starts, 1] + WORDS + 2 * REACH
         found = []
         for start, stop in zip(starts[reach >= least_words].tolist(), stops[reach >= least_words].tolist(), strict=True):
             own = rows[start:stop]
-            for chain in chains(own[:, 1], own[:, 5]):
+            for chain in chains(own[:, 1], own[:, 3]):
                 a, z = own[chain[0]], own[chain[-1]]
-                span, source_span = z[1] - a[1] + WORDS, z[5] - a[5] + WORDS
+                span, source_span = z[1] - a[1] + WORDS, z[3] - a[3] + WORDS
                 if max(span, source_span) + 2 * REACH >= least_words:
-                    found.append((a[0], a[1], span, a[2], z[3], a[4], a[5], source_span, a[6], z[7]))
+                    found.append((a[0], a[1], span, a[2], a[3], source_span))
         table = np.array(found, np.int64).reshape(-1, len(result))
         return pa.RecordBatch.from_arrays([pa.array(table[:, i]) for i in range(len(result))], result)
 
@@ -260,7 +239,7 @@ def _chained(least_words: int):
         rest = np.zeros((0, len(names)), np.int64)
         for batch in batches:
             rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns], axis=1)])
-            last = len(rows) and int(np.argmax(np.all(rows[:, [0, 4]] == rows[-1, [0, 4]], axis=1)))
+            last = len(rows) and int(np.argmax(np.all(rows[:, [0, 2]] == rows[-1, [0, 2]], axis=1)))
             if last:
                 yield groups(rows[:last])
             rest = rows[last:]
@@ -314,10 +293,13 @@ def chained(links: DataFrame, least_words: int) -> DataFrame:
 
 
 def compared(pairs: DataFrame, texts: DataFrame, least_words: int, least_similarity: float) -> DataFrame:
-    """The passages among chains; `texts` has (id, text), the text in bytes."""
+    """The passages among chains; `texts` has (id, text)."""
 
     def with_text(rows: DataFrame, side: str) -> DataFrame:
-        around = F.substring("text", (F.col(f"{side}from") + 1).cast("int"), (F.col(f"{side}to") - F.col(f"{side}from")).cast("int"))
+        first = F.greatest(F.col(f"{side}word") - AROUND, F.lit(0))
+        length = F.col(f"{side}word") - first + F.col(f"{side}span") + AROUND
+        words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
+        around = F.array_join(F.slice(words, (first + 1).cast("int"), length.cast("int")), " ")
         return rows.join(texts, rows[f"{side}doc_id"] == texts["id"]).withColumn(f"{side}around", around).drop("id", "text")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,7 +308,7 @@ def compared(pairs: DataFrame, texts: DataFrame, least_words: int, least_similar
             for r in batch.to_pylist():
                 at = min(r["word"], AROUND), min(r["source_word"], AROUND)
                 i, j, words, source_words, alike = align(
-                    r["around"].split(), r["source_around"].split(), at, (r["span"], r["source_span"]))
+                    r["around"].encode().split(), r["source_around"].encode().split(), at, (r["span"], r["source_span"]))
                 if min(words, source_words) >= least_words and alike >= least_similarity:
                     found.append({"doc_id": r["doc_id"], "start": r["word"] - at[0] + i, "words": words,
                                   "source_doc_id": r["source_doc_id"], "source_start": r["source_word"] - at[1] + j,
@@ -340,48 +322,16 @@ def compared(pairs: DataFrame, texts: DataFrame, least_words: int, least_similar
     return with_text(with_text(pairs, ""), "source_").mapInArrow(aligned, result).distinct()
 
 
-def further_passages(links: DataFrame, found: DataFrame, texts: DataFrame, least_words: int,
-                     least_similarity: float) -> DataFrame:
-    """The passages that `found` lacks because their seeds occurred in other documents before.
-
-    A passage has two near seeds at least, so documents that share two are compared: with the
-    first documents that have them, then, for what these don't explain, with more and more of
-    the later ones until none is left."""
-    least = max(0, min(least_words - WORDS - 2 * REACH, REACH))
-    left = written(unexplained(links, found, least_words), "left-seeds")
-    places = links.select("seed", *EARLIER).union(links.select("seed", *PLACE)).distinct()
-    places = written(places.join(left.select("seed").distinct(), "seed", "left_semi"), "left-places")
-    own = written(near_seeds(left, "doc_id", "word", least).where("free"), "near-seeds")
-    others = (near_seeds(places.withColumn("free", F.lit(False)), "source_doc_id", "source_word", least)
-              .groupBy("seed", "next", "source_doc_id").agg(F.max("apart").alias("source_apart"))
-              .join(own.select("seed", "next").distinct(), ["seed", "next"], "left_semi"))
-    nth = F.row_number().over(Window.partitionBy("seed", "next").orderBy("source_doc_id"))
-    others = written(others.withColumn("nth", nth), "near-places")
-    here, there = ends_of_series(left, "doc_id", "word"), ends_of_series(places, "source_doc_id", "source_word")
-    more = found.limit(0)
-    last, after, upto = others.agg(F.max("nth")).first()[0] or 0, 0, 2
-    while after < last:
-        pairs = (own.join(others.where((F.col("nth") > after) & (F.col("nth") <= upto)), ["seed", "next"])
-                 .where((F.col("source_doc_id") < F.col("doc_id")) & (F.greatest("apart", "source_apart") >= least))
-                 .select("doc_id", "source_doc_id").distinct())
-        pairs = chained(here.join(pairs, "doc_id").join(there, ["seed", "source_doc_id"]).select(*PLACE, *EARLIER), least_words)
-        ids = pairs.select(F.col("doc_id").alias("id")).union(pairs.select("source_doc_id")).distinct()
-        new = compared(pairs, texts.join(ids, "id", "left_semi"), least_words, least_similarity)
-        rest = [c for c in new.columns if c not in ("doc_id", "start", "words")]
-        new = (new.groupBy("doc_id", "start", "words").agg(F.min(F.struct(*rest)).alias("first"))
-               .select("doc_id", "start", "words", "first.*"))
-        known = covered(F.col("start"), F.col("start") + F.col("words") - WORDS)
-        new = written(new.join(spans(found.union(more)), known, "left_anti"), "passages")
-        own = own.join(spans(new), covered(F.col("word"), F.col("word") + F.col("apart")), "left_anti")
-        more, after, upto = more.union(new), upto, 16 * upto
-    return more
-
-
 def repeated_passages(docs: DataFrame, least_words: int = 50, least_similarity: float = 0.8,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage and document that isn't its first: doc_id, start (its first word,
     from 0), words, and the same of an earlier document (source_...), with their similarity."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     links = written(matches(docs, id_col, text_col), "links")
-    found = written(compared(chained(links.drop("seed"), least_words), texts, least_words, least_similarity), "passages")
-    return found.union(further_passages(links, found, texts, least_words, least_similarity)).distinct()
+    free_disk(docs.sparkSession)
+    pairs = chained(links.drop("seed").union(bridges(links)), least_words)
+    free_disk(docs.sparkSession)
+    found = compared(pairs, texts, least_words, least_similarity)
+    place = ["doc_id", "start", "words"]
+    rest = [c for c in found.columns if c not in place]
+    return found.groupBy(*place).agg(F.min(F.struct(*rest)).alias("first")).select(*place, "first.*")

@@ -161,6 +161,27 @@ def test_passage_whose_halves_occurred_apart_is_found(spark):
         assert {(r.source_doc_id, r.start, r.words, r.source_start) for r in found if r.doc_id == 3} == {(2, 90, 60, 40)}
 
 
+def test_passages_made_of_common_lines_are_found(spark):
+    # Made up: texts put together from common lines, so that most seeds occurred elsewhere before; some copied with edits.
+    own, lines = random.Random(9), [invented(own_length, 500 + i) for i, own_length in enumerate([12, 18, 25, 31] * 8)]
+    texts = []
+    for i in range(150):
+        body = [invented(20, 900 + i), *(own.choice(lines) if own.random() < 0.6 else invented(25, 5000 + 10 * i + n) for n in range(8))]
+        if i % 3 == 2:
+            start = own.randrange(60)
+            body.append([w if own.random() > 0.04 else "edited" for w in texts[own.randrange(len(texts))][start:start + 80]])
+        texts.append([word for part in body for word in part])
+    first, exact = {}, set()
+    for i, words in enumerate(texts):
+        runs = {tuple(words[k:k + 50]) for k in range(len(words) - 49)}
+        if any(first.setdefault(run, i) != i for run in runs):
+            exact.add(i)
+    edited = set(range(5, 150, 3))
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows_of([" ".join(t) for t in texts]), DOCS).repartition(5)).collect()}
+    assert len(exact) > 20 and len(exact & found) >= 0.98 * len(exact)
+    assert len(edited & found) >= 0.9 * len(edited)
+
+
 def test_many_documents_with_one_passage_link_to_earlier_ones(spark):
     shared = invented(70, 1)
     docs = spark.createDataFrame(rows_of([" ".join(invented(40, 100 + i) + shared) for i in range(60)]), DOCS)
