@@ -1,6 +1,7 @@
 """A text-quality score from compression.
 
-Two zstandard dictionaries are built, one from good and one from bad labelled text.  A text
+Two zstandard dictionaries are trained, one on good and one on bad labelled texts, of which all
+pieces are used.  A dictionary holds DICTIONARY_BYTES of what repeats most among them.  A text
 that compresses better with the good dictionary resembles good text.  The difference of the
 two compressed sizes per byte of text, passed through a logistic curve fitted on other
 labelled rows, is the score: the probability that the text is good.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 PIECE_BYTES = 1024  # a text is compressed in pieces of this size
 LEVEL = 5
+DICTIONARY_BYTES = 1 << 19
 TYPICAL_BYTES = 300  # each text counts as if it had so many more bytes of typical text
 
 
@@ -83,22 +85,28 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float
     return float(beta[0] / scale), float(beta[1])
 
 
+def dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
+    """All of the texts if they are short enough, else what is most common in them."""
+    if sum(map(len, texts)) + len(texts) <= size:
+        return b"\n".join(texts)
+    pieces = [t[i:i + PIECE_BYTES] for t in texts for i in range(0, len(t), PIECE_BYTES)]
+    return zstandard.train_dictionary(size, pieces, k=256, d=8, steps=1, level=LEVEL).as_bytes()
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
         label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-        max_labelled: int = 6000, text_bytes: int = 4096,
-        dictionary_bytes: int = 1 << 19) -> QualityModel:
-    """Learn from at most `max_labelled` labelled rows (those whose ids hash lowest),
-    reading `text_bytes` from the middle of each text.  `learn_from` restricts the labels
-    by their id column.  Half of the rows build the dictionaries, half fit the curve."""
+        max_labelled: int = 6000) -> QualityModel:
+    """Learn from at most `max_labelled` labelled rows (those whose ids hash lowest) with their
+    whole texts.  `learn_from` restricts the labels by their id column.  Half of the rows train
+    the dictionaries, half fit the curve."""
     known = labels.where(F.col(label_col).isin(0, 1))
     if learn_from is not None:
         known = known.where(learn_from)
     order = F.xxhash64(id_col)
     chosen = (known.groupBy(id_col).agg(F.max(label_col).alias("label"))
               .orderBy(order, id_col).limit(max_labelled))
-    start = F.greatest(F.lit(1), ((F.length(text_col) - text_bytes) / 2).cast("int"))
     rows = (docs.where(F.length(text_col) > 0)
-            .select(id_col, F.substring(F.col(text_col), start, F.lit(text_bytes)).alias("text"))
+            .select(id_col, F.col(text_col).alias("text"))
             .join(F.broadcast(chosen), id_col)
             .orderBy(order, id_col, "text").limit(max_labelled).select("text", "label").collect())
     good = [r["text"].encode() for r in rows[::2] if r["label"] == 1]
@@ -106,11 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     if not good or not bad:
         return QualityModel(b"", b"")
 
-    def content(texts: list[bytes]) -> bytes:
-        share = max(64, dictionary_bytes // len(texts))
-        return b"\n".join(t[:share] for t in texts)[:dictionary_bytes]
-
-    model = QualityModel(content(good), content(bad))
+    model = QualityModel(dictionary(good), dictionary(bad))
     rest = rows[1::2]
     if len({r["label"] for r in rest}) < 2:
         return model
