@@ -18,7 +18,7 @@ import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -144,9 +144,9 @@ def byte_alphabet() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def byte_pair_ids(tokenizer_json: str) -> tuple[WordIds, int]:
-    """Encoder and vocabulary size of a byte-level BPE tokenizer; the strings of its special
-    tokens are ordinary text."""
+def byte_pair_ids(tokenizer_json: str) -> tuple[Callable[[str | None], np.ndarray], int]:
+    """Encoder and vocabulary size of a byte-level BPE tokenizer.  As in the library, the string of
+    an added token is that token wherever it stands in a text."""
     import regex
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -160,7 +160,18 @@ def byte_pair_ids(tokenizer_json: str) -> tuple[WordIds, int]:
     def encode(part: str) -> array:
         return array("I", b"".join(map(pieces.__getitem__, divide(part))))
 
-    return WordIds(encode, keep=600_000), tokenizer.get_vocab_size()
+    words = WordIds(encode, keep=600_000)
+    added = {t["content"]: np.array([t["id"]], np.uint32) for t in json.loads(tokenizer_json)["added_tokens"]}
+    if not added:
+        return words, tokenizer.get_vocab_size()
+    find = regex.compile(f"({'|'.join(map(regex.escape, sorted(added, key=len, reverse=True)))})")
+
+    def whole(text: str | None) -> np.ndarray:
+        if not text or not find.search(text):
+            return words(text)
+        return np.concatenate([added[piece] if piece in added else words(piece) for piece in find.split(text) if piece])
+
+    return whole, tokenizer.get_vocab_size()
 
 
 def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
