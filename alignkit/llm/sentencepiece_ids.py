@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding on the tokenizers library.
 
 The model file is parsed, and its normaliser, blank marker, pieces with scores and byte
-fallback are rebuilt as a tokenizers pipeline (unigram and BPE models).  Every distinct
-part of the texts is also encoded by the sentencepiece library; where the two differ, the
-latter's ids are taken and the document is marked.
+fallback are rebuilt as a tokenizers pipeline (unigram and BPE models).  The parts of many
+texts that weren't seen before are encoded as one batch, in several threads.  The
+sentencepiece library encodes them too; where the two differ, its ids are taken and the
+document is marked.
 
 A null text is the empty text, which has no ids.  Extra columns stay as they are.
 """
@@ -69,8 +70,7 @@ class Codec:
 
     def __init__(self, model: bytes):
         import sentencepiece
-        tokenizer, spec = build_tokenizer(model)
-        self.normalise, self.core = tokenizer.normalizer.normalize_str, tokenizer.model
+        self.tokenizer, spec = build_tokenizer(model)
         self.check = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.differing: set[str] = set()
         self.prefix = spec.normalizer_spec.add_dummy_prefix
@@ -78,17 +78,19 @@ class Codec:
                        for p in spec.pieces]
         # Cutting at blanks is right if no piece has a blank after another character.
         by_word = not any(MARK in p.piece.lstrip(MARK) for p in spec.pieces)
-        self.encode = WordIds(self._encode, blank=not self.prefix) if by_word else self._whole
+        self.words = WordIds(lambda part: self._encode([part])[0], blank=not self.prefix) if by_word else None
 
-    def _encode(self, part: str) -> list[int]:
-        ids = [t.id for t in self.core.tokenize(self.normalise(part))]
-        expected = self.check.encode(part)
-        if ids != expected:
-            self.differing.add(part)
-        return expected
+    def _encode(self, parts: list[str]) -> list[list[int]]:
+        found = [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        expected = self.check.encode(parts, num_threads=1)
+        if found != expected:
+            self.differing.update(part for part, a, b in zip(parts, found, expected, strict=True) if a != b)
+        return expected if self.differing else found
 
-    def _whole(self, text: str | None) -> np.ndarray:
-        return np.array(self._encode(text or ""), dtype=np.uint32)
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        if self.words:
+            return self.words.of_all(texts, self._encode)
+        return [np.array(ids, dtype=np.uint32) for ids in self._encode([text or "" for text in texts])]
 
     def decode(self, ids: list[int]) -> str:
         """The text of the pieces, bytes joined to characters; bytes that form none give
@@ -117,7 +119,7 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -
             for i in range(0, batch.num_rows, 512):
                 some = batch.slice(i, 512)
                 texts = some.column(1).to_pylist()
-                ids = [own.encode(t) for t in texts]
+                ids = own.encode(texts)
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 flat = pa.array(np.concatenate(ids).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(

@@ -16,7 +16,7 @@ from alignkit.llm import packed_ids, sentencepiece_ids, warc
 from alignkit.llm.files import filesystem
 
 # Made up: white space, scripts and marker strings that tokenizers treat specially.
-TEXTS = [None, "", " ", "a", "don't  I'm\n\n 12 x", "  b ", "日本 語 x", "tab\t é\x00", "<|endoftext|> </s> <s>", "▁ a▁b",
+TEXTS = [None, "", " ", "a", "don't  I'm\n\n 12 x", "  b ", "日本 語 x", "tab\t é\x00", "<|endoftext|> </s> <s>", "a <|endoftext|>b\n<|endoftext|>", "▁ a▁b",
          "a \n b", "word " * 20_000, "a   b", "a  b", "x   y", "\r\n  \r\n q"]
 
 
@@ -91,8 +91,7 @@ def test_token_files_hold_the_librarys_ids_in_order(spark, tokenizers):
     from tokenizers import Tokenizer
     name = os.path.join(tokenizers, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(name)
-    tokenizer.encode_special_tokens = True
-    docs = spark.createDataFrame([(i * 7 % 16, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, start string")
+    docs = spark.createDataFrame([(i * 7 % 17, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, start string")
     found = {r.doc_id: r for r in packed_ids.read_ids(packed_ids.write_ids(docs.repartition(4), name, 2)).collect()}
     start = 0
     for doc_id, text in sorted((r.doc_id, r.text) for r in docs.collect()):
@@ -127,5 +126,5 @@ def test_unigram_models_are_rebuilt_too():
     model.normalizer_spec.remove_extra_whitespaces = False
     codec, expected = sentencepiece_ids.Codec(model.SerializeToString()), sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     for text in ("ab abc aab", "a  b", "", "cab bb a"):
-        assert codec.encode(text).tolist() == expected.encode(text)
+        assert codec.encode([text])[0].tolist() == expected.encode(text)
     assert not codec.differing
