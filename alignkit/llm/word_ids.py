@@ -30,21 +30,11 @@ class Remembered(dict):
         found = self.older.get(part)
         if found is None:
             found = array("I", self.encode(self.before + part)).tobytes()
-        self._make_room(1)
-        self[part] = found
-        return found
-
-    def _make_room(self, count: int) -> None:
-        if len(self) + count > self.keep:
+        if len(self) >= self.keep:
             self.older = dict(self)
             self.clear()
-
-    def learn(self, parts: Iterable[str], encode_all: Callable[[list[str]], Iterable[Iterable[int]]]) -> None:
-        """Encode those of `parts` that aren't known yet, all at once."""
-        unseen = [part for part in set(parts).difference(self) if part not in self.older]
-        self._make_room(len(unseen))
-        for part, ids in zip(unseen, encode_all([self.before + part for part in unseen]), strict=True):
-            self[part] = array("I", ids).tobytes()
+        self[part] = found
+        return found
 
 
 class WordIds:
@@ -58,20 +48,7 @@ class WordIds:
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of a text, none for null."""
-        return self._joined(self._parts(text))
-
-    def of_all(self, texts: list[str | None], encode_all: Callable[[list[str]], Iterable[Iterable[int]]]) -> list[np.ndarray]:
-        """The ids of several texts, whose new parts are encoded at once."""
-        divided = [self._parts(text) for text in texts]
-        self.first.learn((parts[0] for parts in divided), encode_all)
-        self.later.learn((part for parts in divided for part in parts[1:]), encode_all)
-        return [self._joined(parts) for parts in divided]
-
-    @staticmethod
-    def _parts(text: str | None) -> list[str]:
         text = text or ""
-        return CUT.split(text) if UNEVEN.search(text) else text.split(" ")
-
-    def _joined(self, parts: list[str]) -> np.ndarray:
+        parts = CUT.split(text) if UNEVEN.search(text) else text.split(" ")
         later = b"".join(map(self.later.__getitem__, parts[1:]))
         return np.frombuffer(self.first[parts[0]] + later, dtype=np.uint32)
