@@ -10,7 +10,7 @@ kind) is appended to the commit table.  Readers only see committed attempts, so:
 * a job stopped in the middle leaves an uncommitted attempt that readers ignore,
   and the rerun writes a new attempt;
 * a ``snapshot`` batch holds the whole table and hides every earlier batch, which
-  is how the table is compacted.
+  is how the table is compacted (``compact_when_due``).
 
 How entries of several batches combine into the current table (latest revision
 per key, latest batch per group, ...) is decided by the caller.
@@ -19,6 +19,7 @@ per key, latest batch per group, ...) is decided by the caller.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,18 @@ class ChangeLog:
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return True
 
+    def compact_when_due(self, current: Callable[[DataFrame], DataFrame],
+                         least_batches: int = 20) -> bool:
+        """Write a snapshot of what ``current`` makes of the entries once enough batches follow
+        the latest one: ``least_batches``, and half as many as there were before it, so that a
+        row is rewritten a few times only, however long the log lives."""
+        last, snapshot = self.commits().agg(
+            F.max("seq"), F.max(F.when(F.col("kind") == "snapshot", F.col("seq")))).first()
+        before = -1 if snapshot is None else snapshot
+        if last is None or last - before < max(least_batches, before / 2):
+            return False
+        return self.append(current(self.entries()), f"snapshot-after-{last}", kind="snapshot")
+
     def entries(self) -> DataFrame:
         """Committed rows since the latest snapshot, with their batch ``seq``."""
         commits = self.commits()

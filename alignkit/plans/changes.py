@@ -66,8 +66,8 @@ def value_log_entries(values: DataFrame, inputs: Inputs, as_of=None) -> DataFram
                                       as_of=as_of).select(*schemas.column_names(VALUE_LOG))
 
 
-def resolve_values(log: ChangeLog) -> DataFrame:
-    """The clean value table: per key the latest logged row, kept if it is valid.
+def latest_values(entries: DataFrame) -> DataFrame:
+    """Per key the latest logged row, valid or not.
 
     Later revisions always have a later ``last_updated``; the struct order is the
     same as the one that picks the current revision of raw rows.
@@ -75,23 +75,25 @@ def resolve_values(log: ChangeLog) -> DataFrame:
     cols = [c for c in schemas.column_names(VALUE_LOG) if c not in ingest.VALUE_KEY]
     latest = F.max(F.struct("last_updated", "value", *[c for c in cols
                                                         if c not in ("last_updated", "value")]))
-    return (log.entries().groupBy(*ingest.VALUE_KEY).agg(latest.alias("r"))
-            .select(*ingest.VALUE_KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
-            .filter(F.col("reason").isNull())
+    return (entries.groupBy(*ingest.VALUE_KEY).agg(latest.alias("r"))
+            .select(*ingest.VALUE_KEY, *[F.col(f"r.{c}").alias(c) for c in cols]))
+
+
+def valid_values(entries: DataFrame) -> DataFrame:
+    return (latest_values(entries).filter(F.col("reason").isNull())
             .select(*ingest.CLEAN_COLUMNS))
 
 
+def resolve_values(log: ChangeLog) -> DataFrame:
+    """The clean value table: per key the latest logged row, kept if it is valid."""
+    return valid_values(log.entries())
+
+
 def resolve_values_of(log: ChangeLog, inputs: Inputs, groups: DataFrame) -> DataFrame:
     """Clean rows whose facility's fact group is in ``groups`` (see ``rows_of_groups``)."""
-    cols = [c for c in schemas.column_names(VALUE_LOG) if c not in ingest.VALUE_KEY]
-    latest = F.max(F.struct("last_updated", "value", *[c for c in cols
-                                                        if c not in ("last_updated", "value")]))
     years = [r["period"] for r in groups.select("period").distinct().collect()]  # a few
-    entries = rows_of_groups(log.entries().filter(F.col("period").isin(years)), inputs, groups)
-    return (entries.groupBy(*ingest.VALUE_KEY).agg(latest.alias("r"))
-            .select(*ingest.VALUE_KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
-            .filter(F.col("reason").isNull())
-            .select(*ingest.CLEAN_COLUMNS))
+    entries = log.entries().filter(F.col("period").isin(years))
+    return valid_values(rows_of_groups(entries, inputs, groups))
 
 
 def merge_values(log: ChangeLog, batch: DataFrame, inputs: Inputs, batch_id: str) -> bool:
@@ -116,12 +118,7 @@ def upsert_indicator_values(spark: SparkSession, data_dir: str,
 
 def compact_values(log: ChangeLog, batch_id: str) -> bool:
     """Write the resolved log (all keys, valid or not) as a snapshot batch."""
-    cols = [c for c in schemas.column_names(VALUE_LOG) if c not in ingest.VALUE_KEY]
-    latest = F.max(F.struct("last_updated", "value", *[c for c in cols
-                                                        if c not in ("last_updated", "value")]))
-    current = (log.entries().groupBy(*ingest.VALUE_KEY).agg(latest.alias("r"))
-               .select(*ingest.VALUE_KEY, *[F.col(f"r.{c}").alias(c) for c in cols]))
-    return log.append(current, batch_id, kind="snapshot")
+    return log.append(latest_values(log.entries()), batch_id, kind="snapshot")
 
 
 # Fact table ---------------------------------------------------------------------

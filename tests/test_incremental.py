@@ -62,6 +62,24 @@ def test_stream_in_many_batches_with_restart_equals_full_ingest(spark, sf0001, s
     assert_same_rows(result, _expected_clean(spark, sf0001), KEY)
 
 
+def test_a_long_log_is_compacted_and_reads_what_follows_the_snapshot_only(spark, scratch_dir):
+    log = ChangeLog(spark, os.path.join(scratch_dir, "log"), "key int, value int")
+
+    def latest(entries):
+        return entries.groupBy("key").agg(F.max("value").alias("value"))
+
+    compacted = []
+    for i in range(10):
+        log.append(spark.createDataFrame([(i % 2, i)], "key int, value int"), f"b{i}")
+        if log.compact_when_due(latest, least_batches=3):
+            compacted.append(i)
+        assert not log.compact_when_due(latest, least_batches=3)
+    assert compacted == [2, 5, 9]  # three batches are enough at first, then half as many as before
+    assert {(r.key, r.value) for r in log.entries().collect()} == {(0, 8), (1, 9)}
+    log.append(spark.createDataFrame([(0, 10)], "key int, value int"), "b10")
+    assert log.entries().count() == 3
+
+
 def test_merge_rerun_and_resume_after_stop(spark, sf0001, scratch_dir):
     inputs = Inputs(spark, sf0001)
     log = changes.value_log(spark, os.path.join(scratch_dir, "log"))
