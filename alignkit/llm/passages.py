@@ -157,9 +157,13 @@ def bridges(links: DataFrame) -> DataFrame:
     here = links.select("seed", *PLACE, F.col("source_doc_id").alias("source"))
     there = links.select("seed", *[F.col(e).alias(c) for c, e in zip(PLACE, EARLIER, strict=True)], F.lit(None).cast("long").alias("source"))
     places = written(here.union(there.distinct()).groupBy("seed", *PLACE).agg(F.max("source").alias("source")), "places")
+    free_disk(links.sparkSession)
     pairs = written(near_pairs(places), "near-pairs")
+    free_disk(links.sparkSession)
     first = pairs.groupBy("pair").agg(F.min("doc_id").alias("source_doc_id"), F.max("apart").alias("open")).where("open").drop("open")
     met = pairs.where("apart").join(first, "pair").where("doc_id != source_doc_id").select("doc_id", "source_doc_id").distinct()
+    met = written(met, "bridged")
+    free_disk(links.sparkSession)
     # Repeats of a seed in one text are seeds of their own, so its first place is enough.
     once = places.groupBy("seed", "doc_id").agg(F.min("word").alias("word"))
     source = once.select("seed", F.col("doc_id").alias("source_doc_id"), F.col("word").alias("source_word"))
