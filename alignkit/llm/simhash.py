@@ -13,7 +13,8 @@ The more there are, the fewer and wider the groups that cost least.
 
 Lower-casing touches A to Z only; words are divided by ASCII white space.  A text with fewer
 words than a shingle is one shingle; without words (or null) the fingerprint is zero, which
-links like any other.  Equal fingerprints are compared once, however many rows have them.
+links like any other.  Equal fingerprints are compared once, however many rows have them, and
+those near one more frequent fingerprint are not compared with one another.
 """
 
 from __future__ import annotations
@@ -159,27 +160,67 @@ def _signed(mask: int) -> int:
 
 
 def _keys(value: Column, groups: list[Group], more: int) -> Column:
-    """(group, key) for each group: the group's bits with up to (threshold + more) // 2 flipped."""
+    """(group, key, few) for each group: the group's bits with up to (threshold + more) // 2 flipped,
+    and whether they are also at most threshold // 2."""
     def keys(number: int, group: Group) -> Column:
         flips = [sum(1 << b for b in chosen) for k in range((group.threshold + more) // 2 + 1)
                  for chosen in combinations(group.bits, k)]
         own = value.bitwiseAND(F.lit(_signed(sum(1 << b for b in group.bits))))
         return F.transform(F.array(*(F.lit(_signed(f)).cast("long") for f in flips)),
-                           lambda flip: F.struct(F.lit(number).alias("group"), own.bitwiseXOR(flip).alias("key")))
+                           lambda flip: F.struct(F.lit(number).alias("group"), own.bitwiseXOR(flip).alias("key"),
+                                                 (F.bit_count(flip) <= group.threshold // 2).alias("few")))
 
     return F.explode(F.concat(*(keys(i, g) for i, g in enumerate(groups) if g.threshold >= 0)))
 
 
+def _apart(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
+
+
 def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     """All pairs (a, b) of different fingerprints within the distance, each perhaps repeated."""
     groups = plan_groups(*bit_statistics(distinct), distance)
     left = distinct.select(F.col("fingerprint").alias("a"), _keys(F.col("fingerprint"), groups, 1).alias("at"))
     right = distinct.select(F.col("fingerprint").alias("b"), _keys(F.col("fingerprint"), groups, 0).alias("at"))
     left, right = left.select("a", "at.group", "at.key"), right.select("b", "at.group", "at.key")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+    near = (F.col("a") < F.col("b")) & (_apart(F.col("a"), F.col("b")) <= distance)
     return left.join(right, (left["group"] == right["group"]) & (left["key"] == right["key"]) & near).select("a", "b")
 
 
+def shared_keys(distinct: DataFrame, groups: list[Group], distance: int) -> DataFrame:
+    """The fingerprints of every key that several have: fingerprint, group, key, few and home, which is
+    the fingerprint itself or one within the distance that has more rows (`distinct` says how many
+    `copies` of each there are)."""
+    own = F.struct("copies", "fingerprint")
+    rows = distinct.select("fingerprint", own.alias("own"), _keys(F.col("fingerprint"), groups, 1).alias("at")).select("fingerprint", "own", "at.*")
+    hubs = (rows.groupBy("group", "key").agg(F.max("own").alias("hub"), F.count(F.lit(1)).alias("sharing"))
+            .where("sharing > 1").drop("sharing"))
+    rows = written(rows.join(hubs, ["group", "key"]), "near-keys")
+    near = _apart(F.col("fingerprint"), F.col("hub.fingerprint")) <= distance
+    homes = rows.groupBy("fingerprint").agg(F.max(F.when(near, F.col("hub")).otherwise(F.col("own"))).alias("home"))
+    return rows.select("fingerprint", "group", "key", "few").join(homes, "fingerprint")
+
+
+def to_compare(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a key, but for those both at home with the key's greatest, which
+    that connects."""
+    most = shared.groupBy("group", "key").agg(F.max("home").alias("most"))
+    placed = shared.join(most, ["group", "key"]).withColumn("inside", F.col("home") == F.col("most"))
+    sides = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    left = placed.select(F.col("fingerprint").alias("a"), "group", "key", F.explode(sides).alias("inside"))
+    right = placed.where("few").select(F.col("fingerprint").alias("b"), "group", "key", "inside")
+    return left.join(right, ["group", "key", "inside"]).where("a < b").select("a", "b")
+
+
+def connecting_links(distinct: DataFrame, distance: int) -> DataFrame:
+    """Pairs (a, b) within the distance that connect whatever `near_links` connects.  Thousands of
+    near copies of one text share keys; most are compared with the text they are copies of only."""
+    groups = plan_groups(*bit_statistics(distinct), distance)
+    shared = written(shared_keys(distinct, groups, distance), "near-homes")
+    homes = shared.select(F.col("home.fingerprint").alias("a"), F.col("fingerprint").alias("b")).where("a != b").distinct()
+    return homes.union(to_compare(shared).where(_apart(F.col("a"), F.col("b")) <= distance))
+
+
 def spanning_links(links: DataFrame) -> DataFrame:
     """Links that connect what `links` connect: of each task's, those that join two groups
     which its earlier ones had not joined.  Many fingerprints close to one another have
@@ -212,8 +253,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col:
     """One row per row of `docs`: doc_id, fingerprint (16 hexadecimal digits) and
     component_id, the smallest id that a chain of links reaches."""
     rows = written(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    components = written(connected_components(spanning_links(near_links(classes, distance)), "a", "b"), "near-components")
+    classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    components = written(connected_components(spanning_links(connecting_links(classes, distance)), "a", "b"), "near-components")
     linked = (components.join(classes, components["node"] == classes["fingerprint"])
               .select("fingerprint", "component", "least"))
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -10,6 +10,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from alignkit.functions.components import connected_components
 from alignkit.llm import exact_dedup, passages, simhash
 
 DOCS = "doc_id long, text string, keep_id string"  # the last column clashes with a result's name
@@ -116,6 +117,23 @@ def test_groups_of_bits_find_every_pair_at_any_size(spark):
     assert {tuple(sorted((r.a % 2 ** 64, r.b % 2 ** 64))) for r in links} == expected
 
 
+def test_thousands_of_near_copies_are_connected_with_few_comparisons(spark):
+    """One text's fingerprint with up to four bits changed, and a few that are only near those."""
+    own, base = np.random.default_rng(8), 0x5A5A_0F0F_1234_7777
+    values = {base: 9}
+    while len(values) < 3_000:
+        values.setdefault(base ^ sum(1 << int(b) for b in own.choice(64, own.integers(1, 5), replace=False)), 1)
+    chained = [base ^ 0b1111, base ^ 0b11111111, base ^ 0b11111111 ^ (0b1111 << 40)]
+    values |= dict.fromkeys(chained, 1)
+    signed = [(v - (1 << 64) if v >> 63 else v, n) for v, n in values.items()]
+    distinct = spark.createDataFrame(signed, "fingerprint long, copies long")
+    groups = simhash.plan_groups(*simhash.bit_statistics(distinct), 4)
+    pairs = len(values) * (len(values) - 1) // 2
+    assert simhash.to_compare(simhash.shared_keys(distinct, groups, 4)).count() < pairs / 50
+    found = connected_components(simhash.connecting_links(distinct, 4), "a", "b")
+    assert found.count() == len(values) and found.select("component").distinct().count() == 1
+
+
 def test_near_duplicates_with_null_and_repeated_ids_leave_one_row_each(spark):
     a, b, c, d = (" ".join(invented(80, seed)) for seed in (31, 32, 33, 34))
     docs = spark.createDataFrame([(None, a, "x"), (None, b, "x"), (None, b, "x"), (7, c, "x"), (7, d, "x"),
