@@ -47,8 +47,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents mixed so that large sources are thinned and small ones repeated."""
-    docs = table(spark, data_dir, "documents")
+    """Documents mixed so that large sources are thinned and small ones repeated.  The number of the
+    `copy` and the source's `rate` replace columns of these names."""
+    docs = table(spark, data_dir, "documents").drop("copy", "rate")
     sizes = mixing.source_sizes(docs)
     rates = mixing.source_rates(sizes, mixing.tempered_weights(sizes))
     return mixing.mix(docs, rates).select("row.*", "copy", "rate")
