@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from alignkit.llm.files import attempt_name, filesystem, new_file, written
 from alignkit.session import new_output_dir
 
-ARCHIVE_BYTES = 1 << 30  # a task starts a new archive beyond this size
+ARCHIVE_BYTES = 1 << 30  # a task starts a new archive beyond this size,
+ARCHIVE_RECORDS = 100_000  # or this many records, which one task sorts in memory
 CAPTURE = ("url_key string, captured_at string, page_id long, record_type string, refers_to long, "
            "payload_bytes long, payload_digest string, archive string, offset long, length long")
 
@@ -92,7 +93,7 @@ def write_archives(records: DataFrame, folder: str | None = None) -> DataFrame:
         while page is not None:
             name, size, count = attempt_name(folder, ".warc.gz"), 0, 0
             with new_file(name) as out:
-                while page is not None and size < ARCHIVE_BYTES:
+                while page is not None and size < ARCHIVE_BYTES and count < ARCHIVE_RECORDS:
                     member = zlib.compressobj(6, wbits=31)
                     data = member.compress(record(page)) + member.flush()
                     out.write(data)
