@@ -33,9 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document of the mixture."""
+    """The token ids of each document of the mixture, `token_ids` and their number `n_tokens`, which
+    replace columns of these names."""
     model = packed_ids.default_tokenizer("piece_bpe_32k.model")
-    return sentencepiece_ids.encode_documents(docs, model).select("row.*", "token_ids", "n_tokens")
+    return sentencepiece_ids.encode_documents(docs.drop("token_ids", "n_tokens"), model).select("row.*", "token_ids", "n_tokens")
 
 
 STAGES = [
