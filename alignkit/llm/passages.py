@@ -302,8 +302,10 @@ def compared(pairs: DataFrame, texts: DataFrame, least_words: int, least_similar
     def with_text(rows: DataFrame, side: str) -> DataFrame:
         first = F.greatest(F.col(f"{side}word") - AROUND, F.lit(0))
         length = F.col(f"{side}word") - first + F.col(f"{side}span") + AROUND
-        words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
-        around = F.array_join(F.slice(words, (first + 1).cast("int"), length.cast("int")), " ")
+        # A text that begins with a blank has an empty first part.  What follows the passage isn't divided.
+        skipped = first + F.substring("text", 1, 1).rlike(r"[\x20\x09-\x0D]").cast("int")
+        words = F.split("text", r"[\x20\x09-\x0D]+", (skipped + length + 1).cast("int"))
+        around = F.array_join(F.slice(words, (skipped + 1).cast("int"), length.cast("int")), " ")
         return rows.join(texts, rows[f"{side}doc_id"] == texts["id"]).withColumn(f"{side}around", around).drop("id", "text")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
