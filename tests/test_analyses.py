@@ -158,6 +158,18 @@ def test_similar_names_equal_all_pairs(spark):
     assert found == expected
 
 
+def test_names_of_a_crowded_district_are_dealt_to_several_tasks(spark):
+    # Made-up names of common words, so that nearly all have rare and frequent parts in common.
+    names = [f"{a}{b} {kind}" for a in ("Bel", "Dor", "Fen") for b in ("bwe", "ros", "sel") for kind in ("Centre de Santé", "Clinic")]
+    rows = [(f"f{i:02}", name, "d") for i, name in enumerate(names + names[:5])]
+    table = spark.createDataFrame(rows + [("none", None, "d")], "facility_uid string, facility string, snu2_uid string")
+    expected = sorted((a, b, edits(x.lower(), y.lower())) for (a, x, _), (b, y, _) in combinations(rows, 2)
+                      if 5 * edits(x.lower(), y.lower()) <= max(len(x), len(y)))
+    for crowded in (site_pairs.CROWDED, 4):
+        found = site_pairs.similar_site_names(table, crowded)
+        assert sorted((r.facility_uid, r.other_uid, r.name_distance) for r in found.collect()) == expected
+
+
 def test_double_registered_sites(spark, data, con):
     con.register("near", analyses.nearby_sites(spark, data, 60).toPandas())
     con.register("named", analyses.similar_site_names(spark, data).toPandas())
