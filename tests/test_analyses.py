@@ -20,6 +20,7 @@ from alignkit.operators import combine, common_sites, panels, site_log, site_pai
 from alignkit.plans import analyses, questions, shown, views
 from alignkit.sources.tables import Inputs
 from alignkit.streaming import matches
+from alignkit.streaming.values import value_stream
 from compare import assert_same_rows, duckdb_over
 
 UTC = dt.timezone.utc
@@ -274,6 +275,21 @@ def test_matches_of_a_stream_that_stops_and_goes_on(spark, sf0001, scratch_dir):
     assert waiting < values.count() / 4  # what can no longer match was dropped
 
 
+def test_matches_of_values_dealt_by_time(spark, sf0001, scratch_dir):
+    inputs = Inputs(spark, sf0001)
+    values, last = inputs.indicator_values, None
+    folders = matches.in_order_of_arrival(values, f"{scratch_dir}/arrivals", batch_rows=values.count() // 3)
+    assert len(folders) == 3
+    for folder in folders:
+        first, end = spark.read.parquet(folder).agg(F.to_date(F.min("last_updated")), F.to_date(F.max("last_updated"))).first()
+        assert last is None or last < first
+        last = end
+        matches.match_sources(value_stream(spark, folder, "*.parquet"), inputs, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    assert sum(spark.read.parquet(folder).count() for folder in folders) == values.count()
+    found = matches.matches_so_far(values, inputs, f"{scratch_dir}/out")
+    assert_same_rows(found, duckdb_over(sf0001).execute(MATCHES).fetchdf(), MATCH_KEY)
+
+
 def test_questions_read_the_facts_only(spark, data, con):
     found = questions.ask_facts(spark, data)
     expected = con.execute("""SELECT snu1, period, count(*) AS n_sites, sum(pepfar) AS pepfar_total FROM facts
