@@ -83,13 +83,16 @@ class ChangeLog:
             return False
         return self.append(current(self.entries()), f"snapshot-after-{last}", kind="snapshot")
 
-    def entries(self) -> DataFrame:
-        """Committed rows since the latest snapshot, with their batch ``seq``."""
+    def commits_in_use(self) -> DataFrame:
+        """Commits since the latest snapshot."""
         commits = self.commits()
         last_snapshot = (commits.filter(F.col("kind") == "snapshot")
                          .agg(F.max("seq")).first()[0])
-        if last_snapshot is not None:
-            commits = commits.filter(F.col("seq") >= last_snapshot)
+        return commits if last_snapshot is None else commits.filter(F.col("seq") >= last_snapshot)
+
+    def entries(self) -> DataFrame:
+        """Committed rows since the latest snapshot, with their batch ``seq``."""
+        commits = self.commits_in_use()
         schema = schemas.struct(self.ddl + ", batch_id string, attempt string")
         try:
             data = self.spark.read.schema(schema).parquet(self.data_path)

@@ -61,8 +61,11 @@ def split_at(values: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFra
 # Clean value table ---------------------------------------------------------------
 
 def value_log_entries(values: DataFrame, inputs: Inputs, as_of=None) -> DataFrame:
-    """Current row of every key of ``values`` with its validation outcome."""
-    return ingest.current_with_status(values, inputs.facilities, inputs.data_elements,
+    """Current row of every key of ``values`` with its validation outcome: one row per key,
+    even if the facility or element tables repeat an id."""
+    elements = (ingest.element_lookup(inputs.data_elements).groupBy("de_uid")
+                .agg(F.max(F.struct("indicator", "source")).alias("e")).select("de_uid", "e.*"))
+    return ingest.current_with_status(values, inputs.facilities.select("facility_uid").distinct(), elements,
                                       as_of=as_of).select(*schemas.column_names(VALUE_LOG))
 
 
@@ -85,7 +88,12 @@ def valid_values(entries: DataFrame) -> DataFrame:
 
 
 def resolve_values(log: ChangeLog) -> DataFrame:
-    """The clean value table: per key the latest logged row, kept if it is valid."""
+    """The clean value table: per key the latest logged row, kept if it is valid.
+
+    A batch has one row per key, so a log of one batch is read as it is, without a shuffle.
+    """
+    if log.commits_in_use().count() == 1:
+        return log.entries().filter(F.col("reason").isNull()).select(*ingest.CLEAN_COLUMNS)
     return valid_values(log.entries())
 
 

@@ -102,6 +102,18 @@ def test_merge_rerun_and_resume_after_stop(spark, sf0001, scratch_dir):
     assert_same_rows(changes.resolve_values(log), _expected_clean(spark, sf0001), KEY)
 
 
+def test_a_log_of_one_batch_is_read_without_a_shuffle(spark, sf0001, scratch_dir):
+    inputs = Inputs(spark, sf0001)
+    twice = (inputs.with_table("facilities", inputs.facilities.union(inputs.facilities))
+             .with_table("data_elements", inputs.data_elements.union(inputs.data_elements)))
+    log = changes.value_log(spark, os.path.join(scratch_dir, "log"))
+    changes.merge_values(log, inputs.indicator_values, twice, "all")
+    found = changes.resolve_values(log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+    assert_same_rows(found, _expected_clean(spark, sf0001), KEY)
+
+
 def test_refresh_rerun_is_a_no_op_and_equals_full_build(spark, sf0001, scratch_dir):
     inputs = Inputs(spark, sf0001)
     log_dir = os.path.join(scratch_dir, "facts")
