@@ -13,8 +13,16 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-UNEVEN = re.compile(r"\s\s|^\s|\s$")  # not every blank is a cut
-CUT = re.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r" (?<=\S )(?=\S)")
+OTHER_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def cut(text: str) -> list[str]:
+    """The parts of a text between single blanks that follow and precede visible characters."""
+    parts = text.split(" ")
+    if "" in parts or any(c in text and (f" {c}" in text or f"{c} " in text) for c in OTHER_SPACE):
+        return CUT.split(text)  # not every blank is a cut
+    return parts
 
 
 class Remembered(dict):
@@ -48,7 +56,6 @@ class WordIds:
 
     def __call__(self, text: str | None) -> np.ndarray:
         """The ids of a text, none for null."""
-        text = text or ""
-        parts = CUT.split(text) if UNEVEN.search(text) else text.split(" ")
+        parts = cut(text or "")
         later = b"".join(map(self.later.__getitem__, parts[1:]))
         return np.frombuffer(self.first[parts[0]] + later, dtype=np.uint32)

@@ -7,12 +7,13 @@ import hashlib
 import heapq
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 
-from alignkit.llm import packed_ids, sentencepiece_ids, warc
+from alignkit.llm import packed_ids, sentencepiece_ids, warc, word_ids
 from alignkit.llm.files import filesystem
 
 # Made up: white space, scripts and marker strings that tokenizers treat specially.
@@ -87,6 +88,16 @@ def test_packed_ids_give_back_any_range(tmp_path):
         assert all(np.array_equal(x[2], ids[a:b]) for x, a, b in zip(found, cuts, cuts[1:], strict=False))
 
 
+def test_texts_are_cut_at_single_blanks_between_visible_characters():
+    # Made-up texts of letters and every kind of white space.
+    spaces = [c for c in map(chr, range(0x110000)) if c.isspace()]
+    assert sorted(word_ids.OTHER_SPACE + " ") == spaces
+    own = random.Random(2)
+    texts = [x or "" for x in TEXTS] + [f"a{c}b c" for c in spaces] + [f"a{c} b" for c in spaces] + [f"a b {c}c" for c in spaces]
+    texts += ["".join(own.choices(["a", "b", " ", own.choice(spaces)], [4, 4, 3, 1], k=own.randint(0, 12))) for _ in range(3000)]
+    assert all(word_ids.cut(text) == re.split(r"(?<=\S) (?=\S)", text) for text in texts)
+
+
 def test_token_files_hold_the_librarys_ids_in_order(spark, tokenizers):
     from tokenizers import Tokenizer
     name = os.path.join(tokenizers, "byte_bpe_50k.json")
