@@ -171,6 +171,11 @@ def test_names_of_a_crowded_district_are_dealt_to_several_tasks(spark):
         assert sorted((r.facility_uid, r.other_uid, r.name_distance) for r in found.collect()) == expected
 
 
+def test_names_are_not_examined_by_the_task_that_reads_them(spark, data):
+    plan = analyses.similar_site_names(spark, data)._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" in plan and "isnotnull(aggregate(" not in plan
+
+
 def test_double_registered_sites(spark, data, con):
     con.register("near", analyses.nearby_sites(spark, data, 60).toPandas())
     con.register("named", analyses.similar_site_names(spark, data).toPandas())
