@@ -163,3 +163,9 @@ def test_streams_read_a_table_of_part_files_as_they_read_one_file(spark, sf0001,
            "stream_late_arrivals": ["arrival_month", "ou_uid"]}[job]
     assert one.count() > 0
     assert_same_rows(parts, one.toPandas(), key)
+
+
+def test_values_of_a_first_batch_are_not_resolved_again(spark, sf0001, monkeypatch):
+    expected = streams.stream_country_concordance(spark, sf0001).toPandas()
+    monkeypatch.setattr(changes, "resolve_values_of", lambda *_: pytest.fail("read more than the batch's own values"))
+    assert_same_rows(streams.stream_country_concordance(spark, sf0001), expected, ["ou", "indicator", "period"])
