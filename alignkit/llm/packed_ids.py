@@ -16,19 +16,20 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alignkit.llm.files import attempt_name, filesystem, new_file, written
-from alignkit.llm.word_ids import Remembered, WordIds
+from alignkit.llm.word_ids import CLOSING, BatchIds, cut, runs, uneven
 from alignkit.session import new_output_dir
 
 BLOCK_IDS = 1 << 16
@@ -132,8 +133,9 @@ class PackedReader:
             yield doc_id, start, held[start - first:stop - first]
 
 
-# How byte-level BPE divides a text before it joins characters.
-DIVIDE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LINE = "\u010a"  # how byte-level vocabularies write the end of a line
+LINE_END = re.compile(r"\n(?<=\S\n)(?=\S)")
+TOGETHER = 500  # new words that are encoded as one text
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -143,35 +145,67 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(256 + hidden.index(b)) if b in hidden else chr(b) for b in range(256)}
 
 
-@lru_cache(maxsize=2)
-def byte_pair_ids(tokenizer_json: str) -> tuple[Callable[[str | None], np.ndarray], int]:
-    """Encoder and vocabulary size of a byte-level BPE tokenizer.  As in the library, the string of
-    an added token is that token wherever it stands in a text."""
-    import regex
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    divider = json.loads(tokenizer_json)["pre_tokenizer"] or {}
-    if tokenizer.normalizer or divider.get("type") != "ByteLevel" or divider.get("add_prefix_space"):
-        raise ValueError("only byte-level tokenizers without normaliser and prefix are supported")
-    model, alphabet, divide = tokenizer.model, byte_alphabet(), regex.compile(DIVIDE).findall
-    pieces = Remembered(lambda piece: [
-        t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(alphabet))], keep=150_000)
+def divided(text: str) -> str:
+    """A text with a null character wherever byte-level BPE surely joins nothing: before single blanks, around single
+    ends of lines, and between a letter or number and a mark."""
+    text = "\0 ".join(cut(text)) if uneven(text) else text.replace(" ", "\0 ")
+    return CLOSING.sub(r"\0\g<0>", LINE_END.sub("\0\n\0", text))
 
-    def encode(part: str) -> array:
-        return array("I", b"".join(map(pieces.__getitem__, divide(part))))
 
-    words = WordIds(encode, keep=600_000)
-    added = {t["content"]: np.array([t["id"]], np.uint32) for t in json.loads(tokenizer_json)["added_tokens"]}
-    if not added:
-        return words, tokenizer.get_vocab_size()
-    find = regex.compile(f"({'|'.join(map(regex.escape, sorted(added, key=len, reverse=True)))})")
+class ByteLevelIds:
+    """Ids of whole texts by the tokenizers library, for byte-level BPE.  As in the library, the string of
+    an added token is that token wherever it stands in a text."""
 
-    def whole(text: str | None) -> np.ndarray:
-        if not text or not find.search(text):
-            return words(text)
-        return np.concatenate([added[piece] if piece in added else words(piece) for piece in find.split(text) if piece])
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        divider = spec["pre_tokenizer"] or {}
+        if self.tokenizer.normalizer or divider.get("type") != "ByteLevel" or divider.get("add_prefix_space") or not divider.get("use_regex", True):
+            raise ValueError("only byte-level tokenizers without normaliser and prefix are supported")
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        self.words = Tokenizer(self.tokenizer.model)  # for words in the vocabulary's alphabet with white space between
+        self.words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.alphabet, self.line = byte_alphabet(), self.tokenizer.token_to_id(LINE)
+        self.added = {t["content"]: np.array([t["id"]], np.uint32) for t in spec["added_tokens"]}
+        self.find = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})" if self.added else "(?!)")
+        self.packed = BatchIds(self._pieces)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _pieces(self, new: list[str]) -> list[bytes]:
+        """The packed ids of pieces.  Those of letters only, perhaps after a blank, are words that need no further
+        division; many are encoded as one text, with ends of lines between them."""
+        found = {}
+        letters = [piece for piece in new if piece.removeprefix(" ").isalpha()] if self.line is not None else []
+        for i in range(0, len(letters), TOGETHER):
+            some = letters[i:i + TOGETHER]
+            written = "\n".join(some).encode().decode("latin-1").translate(self.alphabet)
+            ids = np.array(self.words.encode(written.replace(LINE, f" {LINE} "), add_special_tokens=False).ids, np.uint32)
+            data, ends = ids.tobytes(), [-1, *np.flatnonzero(ids == self.line).tolist(), len(ids)]
+            found.update(zip(some, [data[4 * a + 4:4 * b] for a, b in zip(ends, ends[1:], strict=False)], strict=True))
+        return [found[piece] if piece in found else self._ids(piece).tobytes() for piece in new]
+
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts without added tokens."""
+        marked = pa.array(["" if "\0" in text else divided(text) for text in texts], pa.string())
+        ids, places = self.packed(pc.split_pattern(marked, "\0"))
+        return [self._ids(text) if "\0" in text else ids[a:b]
+                for text, a, b in zip(texts, places[:-1].tolist(), places[1:].tolist(), strict=True)]
+
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text, none for null."""
+        pieces = [self.find.split(text or "") for text in texts]  # every second one is an added token
+        plain = iter(self._plain([piece for each in pieces for piece in each[::2]]))
+        found = [[self.added[piece] if i % 2 else next(plain) for i, piece in enumerate(each)] for each in pieces]
+        return [each[0] if len(each) == 1 else np.concatenate(each) for each in found]
 
-    return whole, tokenizer.get_vocab_size()
+
+@lru_cache(maxsize=2)
+def byte_level_ids(tokenizer_json: str) -> ByteLevelIds:
+    return ByteLevelIds(tokenizer_json)
 
 
 def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
@@ -183,17 +217,19 @@ def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str | N
         content = f.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, vocabulary = byte_pair_ids(content)
+        encode = byte_level_ids(content)
         batch = next(batches, None)
         if batch is None:
             return
         name = attempt_name(folder, ".ids")
         with new_file(name) as out:
-            writer = PackedWriter(out, max(1, (max(vocabulary - 1, end_id)).bit_length()))
+            writer = PackedWriter(out, max(1, (max(encode.vocabulary - 1, end_id)).bit_length()))
             end = np.array([end_id], "<u4")
             while batch is not None:
-                for doc_id, text in zip(*batch.columns, strict=True):
-                    writer.add(doc_id.as_py(), np.concatenate([encode(text.as_py()), end]))
+                for first, after in runs(batch.column(1)):
+                    doc_ids, texts = (column[first:after].to_pylist() for column in batch.columns)
+                    for doc_id, ids in zip(doc_ids, encode(texts), strict=True):
+                        writer.add(doc_id, np.concatenate([ids, end]))
                 batch = next(batches, None)
             writer.close()
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "file": name,

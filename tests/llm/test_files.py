@@ -98,6 +98,30 @@ def test_texts_are_cut_at_single_blanks_between_visible_characters():
     assert all(word_ids.cut(text) == re.split(r"(?<=\S) (?=\S)", text) for text in texts)
 
 
+def test_texts_are_divided_where_the_library_divides_them(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = packed_ids.ByteLevelIds(f.read())
+    # Made-up texts of letters, numbers, marks and white space.
+    letters = [c for c in map(chr, range(0x110000)) if c.isalnum()]
+    own = random.Random(4)
+    texts = ["".join(c + own.choice(".,'#") for c in letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    texts += [" a".join(letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    texts += ["".join(own.choices(["a", "É", "7", "'s", ".", ",", " ", "\n", "\0", "\r", "\u3000", "<|endoftext|>"], [9, 3, 2, 2, 3, 2, 6, 2, .1, .2, .2, .2], k=own.randint(0, 30)))
+              for _ in range(3000)]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert ids.tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_encoded_once_whatever_marks_follow(tokenizers):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = packed_ids.ByteLevelIds(f.read())
+    new, pieces = [], encode.packed.packed.encode
+    encode.packed.packed.encode = lambda some: new.extend(some) or pieces(some)
+    encode(["x word, word. word\nword;", "x word! word", None])  # made up
+    encode(["x word? word"])
+    assert sorted(filter(None, new)) == sorted(["x", " word", "word", "\n", *",.;!?"])
+
+
 def test_token_files_hold_the_librarys_ids_in_order(spark, tokenizers):
     from tokenizers import Tokenizer
     name = os.path.join(tokenizers, "byte_bpe_50k.json")
