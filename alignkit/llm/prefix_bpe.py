@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import json
 import re
+import string
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -25,14 +27,15 @@ from hashlib import sha256
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alignkit.llm.word_ids import Remembered
+from alignkit.llm.word_ids import CLOSING, BatchIds, runs
 
 END = "\0"  # stands for the mark that a vocabulary puts at the end of words
 NEVER = float("inf")
-SLICE = 512  # documents whose ids are held at once
+RUN = 1 << 21  # bytes of text, or ids, that are taken at once
 
 
 class PrefixEncoder:
@@ -54,7 +57,7 @@ class PrefixEncoder:
             if whole in self.parts or any(self.made.get(part, -1) >= rank for part in pair):
                 raise ValueError("every token must have one merge, later than those of its parts")
             self.ranks[pair], self.parts[whole], self.made[whole] = rank, pair, rank
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}  # by both tokens in one number, which takes half the memory of a pair
         alone = {i for token, i in ids.items() if len(token.rstrip(END)) == 1}
         for token, (left, right) in self.parts.items():  # in order of rank
             if left in alone and right in alone and self._apart(left, right, self.made[token]):
@@ -104,9 +107,10 @@ class PrefixEncoder:
                 before = last[start]
                 if before is None:
                     continue
-                fits = compatible.get((before[0], token))
+                pair = before[0] << 32 | token
+                fits = compatible.get(pair)
                 if fits is None:
-                    fits = compatible[before[0], token] = self._apart(before[0], token)
+                    fits = compatible[pair] = self._apart(before[0], token)
                 if not fits:
                     continue
             last[at + 1] = token, start
@@ -124,6 +128,7 @@ class TextCodec:
     def __init__(self, content: str):
         from tokenizers import Tokenizer
         self.tokenizer, spec = Tokenizer.from_str(content), json.loads(content)
+        self.plain = re.compile(r"(?!)").fullmatch  # words that the normaliser and division leave as they are
         model = spec["model"]
         unlike = [k for k in ("dropout", "continuing_subword_prefix", "ignore_merges", "byte_fallback") if model.get(k)]
         if model["type"] != "BPE" or unlike or [w for w, _ in self._words("b \n c")] != ["b", "c"]:
@@ -134,15 +139,21 @@ class TextCodec:
         self.added = added
         self.divide = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})").split if added else lambda part: [part]
         letters = "abcdefghijklmnopqrstuvwxyz"
-        self.plain = re.compile("[a-z]+" if [w for w, _ in self._words(letters)] == [letters] else r"(?!)").fullmatch
-        self.parts = Remembered(self._part, keep=600_000)
-        self.names = {i: token for token, i in (model["vocab"] | added).items()}
+        if [w for w, _ in self._words(letters)] == [letters]:
+            self.plain = re.compile("[a-z]+").fullmatch
+        # Whether a mark after a letter or number always begins a word; then it is a part of its own.
+        self.closing = all(self._words(f"{a}{mark}{b}")[0][1] == (0, 1) for a in "a1" for mark in string.punctuation for b in ("", "a", "s", "1", mark))
+        self.parts = BatchIds(lambda new: [array("I", self._part(part)).tobytes() for part in new], keep=250_000)
+        names = {i: token for token, i in (model["vocab"] | added).items()}
+        self.names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
         self.join = spec["decoder"] is None
 
     def _words(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         own = self.tokenizer
         text = own.normalizer.normalize_str(text) if own.normalizer else text
-        return own.pre_tokenizer.pre_tokenize_str(text) if own.pre_tokenizer else [(text, (0, len(text)))]
+        if not own.pre_tokenizer or self.plain(text):
+            return [(text, (0, len(text)))]
+        return own.pre_tokenizer.pre_tokenize_str(text)
 
     def _part(self, part: str) -> list[int]:
         if self.plain(part):
@@ -155,15 +166,24 @@ class TextCodec:
                 ids += [i for word, _ in self._words(piece) for i in self.word(word)]
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        parts = (text or "").replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), np.uint32)
+    def _parted(self, text: str) -> str:
+        """A text with a blank wherever parts meet."""
+        text = text.replace("\n", " ")
+        return text if not self.closing or any(token in text for token in self.added) else CLOSING.sub(r" \g<0>", text)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids: their tokens with blanks between, or what the file's decoder makes of them."""
-        if self.join:
-            return " ".join(map(self.names.__getitem__, ids))
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text begins in them (and the last ends)."""
+        return self.parts(pc.split_pattern(pa.array([self._parted(text or "") for text in texts], pa.string()), " "))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids: their tokens with blanks between, or what the file's decoder makes of them."""
+        if not self.join:
+            return pa.array([self.tokenizer.decode(x or [], skip_special_tokens=False) for x in ids.to_pylist()], pa.string())
+        tokens = self.names.take(ids.flatten())
+        if tokens.null_count:
+            raise KeyError("an id that the vocabulary does not have")
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
 
 
 @lru_cache(maxsize=2)
@@ -171,13 +191,14 @@ def codec(content: str) -> TextCodec:
     return TextCodec(content)
 
 
-def _by_slices(content: str, column: int, names: list[str], work: Callable[[TextCodec, list], list[pa.Array]]):
+def _by_slices(content: str, column: int, names: list[str], work: Callable[[TextCodec, pa.Array], list[pa.Array]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, SLICE):
-                some = batch.slice(i, SLICE)
-                yield pa.RecordBatch.from_arrays([*some.columns, *work(codec(content), some.column(column).to_pylist())],
+            for first, after in runs(batch.column(column), RUN):
+                some = batch.slice(first, after - first)
+                yield pa.RecordBatch.from_arrays([*some.columns, *work(codec(content), some.column(column))],
                                                  [*some.schema.names, *names])
+            pa.default_memory_pool().release_unused()  # encoding and decoding workers stand side by side
     return run
 
 
@@ -187,11 +208,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
 
-    def encode(own: TextCodec, texts: list[str | None]) -> list[pa.Array]:
-        ids = [own.encode(text) for text in texts]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32))),
-                pa.array([sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids])]
+    def encode(own: TextCodec, texts: pa.Array) -> list[pa.Array]:
+        ids, ends = own.encode(texts.to_pylist())
+        data = memoryview(ids.astype("<u4")).cast("B")
+        return [pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids.astype(np.int32))),
+                pa.array([sha256(data[4 * a:4 * b]).hexdigest() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.string())]
 
     rows = docs.select(F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
     kind = f"row {rows.schema['row'].dataType.simpleString()}, text string, token_ids array<int>, ids_sha256 string"
@@ -204,8 +225,8 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
 
-    def decode(own: TextCodec, ids: list[list[int] | None]) -> list[pa.Array]:
-        return [pa.array([own.decode(x or []) for x in ids], pa.string())]
+    def decode(own: TextCodec, ids: pa.Array) -> list[pa.Array]:
+        return [own.decode(ids)]
 
     return encoded.mapInArrow(_by_slices(content, encoded.columns.index("token_ids"), ["decoded"], decode),
                               encoded.select("*", F.lit("").alias("decoded")).schema)

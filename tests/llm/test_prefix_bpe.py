@@ -68,6 +68,18 @@ def test_documents_equal_the_library(spark, word_file):
     assert prefix_bpe.encode_documents(docs.limit(0), word_file).count() == 0
 
 
+def test_words_are_encoded_once_whatever_marks_follow(word_file):
+    with open(word_file, encoding="utf-8") as f:
+        codec = prefix_bpe.TextCodec(f.read())
+    new, encode = [], codec.parts.packed.encode
+    codec.parts.packed.encode = lambda some: new.extend(some) or encode(some)
+    texts = ["word, word. word\nword;", "word! it's 3.5", None, "word?<|endoftext|> word"]  # made up
+    ids, places = codec.encode(texts)
+    for text, a, b in zip(texts, places, places[1:], strict=False):
+        assert ids[a:b].tolist() == codec.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert sorted(filter(None, new)) == sorted(["word", *",.;!", "it", "'s", "3", ".5", "word?<|endoftext|>"])
+
+
 def test_other_tokenizers_are_refused(word_file):
     with open(word_file, encoding="utf-8") as f:
         spec = json.load(f)
