@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import heapq
+import io
 import os
 import random
 import re
@@ -163,3 +164,35 @@ def test_unigram_models_are_rebuilt_too():
     for text in ("ab abc aab", "a  b", "", "cab bb a"):
         assert codec.encode(text).tolist() == expected.encode(text)
     assert not codec.differing
+
+
+def test_sentencepiece_encodes_each_word_once_whatever_stands_beside_it(tokenizers):
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        codec = sentencepiece_ids.Codec(f.read())
+    library, asked = codec.check, []
+
+    class Counted:
+        def encode(self, parts, **options):
+            asked.extend([parts] if isinstance(parts, str) else parts)
+            return library.encode(parts, **options)
+
+    codec.check = Counted()
+    for end in ("", ".", ",", "!", "\nnext", ".\nnext", ", next"):
+        codec.encode(f"some word{end}")
+    assert sum("word" in part for part in asked) == 1
+
+
+def test_sentencepiece_models_that_change_texts_keep_their_ids():
+    import sentencepiece
+    # Made-up words.
+    lines = ["ab  abc, a.b x1. \ufb01n", "b. abc ab, cab\u00a0b", "x1, ab. ab fin"] * 20
+    texts = [*lines[:3], None, "", "  ", " ab  \n abc ", "\uff41b.\u3000abc", "ab\0 c", "\u2581 a\u2581\u2581b", "zz,zz"]
+    for rule, suffix in (("nmt_nfkc", False), ("identity", False), ("identity", True)):
+        for kind in ("bpe", "unigram"):
+            model = io.BytesIO()
+            sentencepiece.SentencePieceTrainer.train(
+                sentence_iterator=iter(lines), model_writer=model, vocab_size=24, hard_vocab_limit=False, model_type=kind,
+                normalization_rule_name=rule, treat_whitespace_as_suffix=suffix, minloglevel=2)
+            expected = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
+            codec = sentencepiece_ids.Codec(model.getvalue())
+            assert [ids.tolist() for ids in codec.encode_all(texts)[0]] == [expected.encode(text or "") for text in texts]
