@@ -2,16 +2,13 @@
 
 Many tokenizers never join characters across a single blank between two visible
 characters.  For those, the ids of a text are the ids of its parts between such blanks, in
-order.  Parts repeat very often, so each is tokenized once per worker and remembered.
-
-`WordIds` takes one text at a time.  `BatchIds` takes many: it looks up every different part of
-them once and has the new ones encoded together.
+order.  Parts repeat very often, so each is tokenized once per worker and remembered: `BatchIds`
+looks up every different part of many texts once and has the new ones encoded together.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -42,42 +39,6 @@ def runs(column: pa.Array, size: int = 1 << 23) -> list[tuple[int, int]]:
     return [(a, b) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
 
 
-class Remembered(dict):
-    """The packed ids of strings, encoded when first asked for.  The last `keep` to twice
-    as many are held: when full, the strings become the older ones, and those not asked
-    for again go with the next."""
-
-    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = "", keep: int = 200_000):
-        self.encode, self.before, self.keep = encode, before, keep
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, part: str) -> bytes:
-        found = self.older.get(part)
-        if found is None:
-            found = array("I", self.encode(self.before + part)).tobytes()
-        if len(self) >= self.keep:
-            self.older = dict(self)
-            self.clear()
-        self[part] = found
-        return found
-
-
-class WordIds:
-    """`encode` gives the ids of one string.  With `blank` a part that follows a cut is
-    encoded with its blank before it, else without (for tokenizers that put one before
-    every text).  A worker needs about 400 bytes for each of the `keep` parts."""
-
-    def __init__(self, encode: Callable[[str], Iterable[int]], blank: bool = True, keep: int = 200_000):
-        self.first = Remembered(encode, keep=20_000)
-        self.later = Remembered(encode, " " if blank else "", keep)
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        """The ids of a text, none for null."""
-        parts = cut(text or "")
-        later = b"".join(map(self.later.__getitem__, parts[1:]))
-        return np.frombuffer(self.first[parts[0]] + later, dtype=np.uint32)
-
-
 class RememberedTogether:
     """The packed ids of different strings, the new ones encoded together.  The last `keep` strings are held, and
     as many older ones until the next are full."""
